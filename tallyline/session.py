@@ -27,6 +27,7 @@ def build_session(master: str | None = None, app_name: str = "tallyline", **conf
         builder = builder.master(master)
     settings = dict(RECOMMENDED_CONF)
     settings.setdefault("spark.ui.enabled", "false")
+    settings.setdefault("spark.ui.showConsoleProgress", "false")
     settings.update({k.replace("__", "."): v for k, v in conf.items()})
     for key, value in settings.items():
         builder = builder.config(key, value)
