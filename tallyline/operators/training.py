@@ -270,3 +270,32 @@ def train_mixed(examples: DataFrame, n_features: int, shards: int = 4, epochs: i
     finally:
         sharded.unpersist()
     return history
+
+
+def fit_linear_threshold(examples: DataFrame, n_features: int, ridge: float = 1e-9) -> tuple[list[float], float]:
+    """Least-squares linear threshold unit: weights and threshold from one aggregate.
+
+    Targets are +1 for ``y = 1`` and -1 for ``y = 0`` (rows with other labels
+    are skipped).  The normal equations over the codes plus a constant -1
+    input (whose weight is the threshold) are summed in a single global
+    aggregation, combined map-side, so the data is read once and only
+    ``(F + 1)^2`` sums reach the driver.
+    """
+    data = examples.filter(F.col("y").isin(0, 1))
+    xs = [F.get("features", i).cast("double") for i in range(n_features)] + [F.lit(-1.0)]
+    target = F.when(F.col("y") == 1, 1.0).otherwise(-1.0)
+    d = n_features + 1
+    aggs = []
+    for i in range(d):
+        for j in range(i, d):
+            aggs.append(F.sum(xs[i] * xs[j]).alias(f"g_{i}_{j}"))
+        aggs.append(F.sum(xs[i] * target).alias(f"b_{i}"))
+    row = data.agg(*aggs).first()
+    gram = np.zeros((d, d))
+    rhs = np.zeros(d)
+    for i in range(d):
+        rhs[i] = row[f"b_{i}"] or 0.0
+        for j in range(i, d):
+            gram[i, j] = gram[j, i] = row[f"g_{i}_{j}"] or 0.0
+    solution = np.linalg.solve(gram + ridge * np.eye(d), rhs)
+    return [float(v) for v in solution[:n_features]], float(solution[n_features])

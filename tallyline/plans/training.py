@@ -115,3 +115,32 @@ def embeddings_mixed_training(spark: SparkSession, data_dir: str, shard_counts=(
             rows.append((s, epoch, correct))
     examples.unpersist()
     return spark.createDataFrame(rows, "shards int, epoch int, correct bigint")
+
+
+FIT_CUTOFF = "2026-03-07 00:00:00"
+
+
+def score_requests_model_fit(spark: SparkSession, data_dir: str, cutoff: str = FIT_CUTOFF) -> DataFrame:
+    """Learn a linear threshold unit from earlier labelled records and predict later ones.
+
+    Records before ``cutoff`` (UTC) with a known label train the model; all
+    later records are the test set, where an unknown label counts as wrong.
+    The learned weights and threshold are stored as a model row.
+    """
+    examples, _, spec = score_request_records(spark, data_dir, extra=["timestamp"])
+    cut = F.to_timestamp(F.lit(cutoff))
+    early = examples.filter(F.col("timestamp") < cut)
+    weights, threshold = tr.fit_linear_threshold(early, spec.size)
+    model = spark.createDataFrame([(SPEC_NAME_FIT, weights, threshold)],
+                                  "spec_name string, weights array<double>, threshold double")
+    write_table(model, work_dir(spark, "score_requests_model"))
+    scored = pc.score(examples, pc.Model(0, tuple(weights), threshold))
+    is_test = F.col("timestamp") >= cut
+    return scored.agg(
+        F.count_if(~is_test & F.col("y").isin(0, 1)).alias("n_train"),
+        F.count_if(is_test).alias("n_test"),
+        F.count_if(is_test & (F.col("prediction") == F.col("y"))).alias("correct"),
+    ).withColumn("accuracy", F.try_divide(F.col("correct") * F.lit(100.0), F.col("n_test")))
+
+
+SPEC_NAME_FIT = "rec20"
