@@ -43,13 +43,19 @@ def _parse_count(token: Column) -> Column:
     return F.when(token.rlike(NON_NEGATIVE_INT), token.cast("int"))
 
 
-def numbered_tokens(lines: DataFrame) -> DataFrame:
-    """Significant lines with ``k`` (1-based ordinal in the file), ``tokens``, ``n_tokens``."""
+def numbered_tokens(lines: DataFrame, materialize: bool = True) -> DataFrame:
+    """Significant lines with ``k`` (1-based ordinal in the file), ``tokens``, ``n_tokens``.
+
+    Header facts, specs and examples all read this table, so by default it is
+    written once to the checkpoint folder (which also cuts its lineage)
+    instead of being re-tokenized and re-numbered by each of them.
+    """
     sig = significant_lines(lines)
     numbered = number_rows(sig, ["file_name"], ["line_no"],
                            F.floor(F.col("line_no") / LINE_BLOCK), name="k")
     tok = whitespace_tokens(F.col("line"))
-    return numbered.select("file_name", "k", tok.alias("tokens"), F.size(tok).alias("n_tokens"))
+    out = numbered.select("file_name", "k", tok.alias("tokens"), F.size(tok).alias("n_tokens"))
+    return out.checkpoint() if materialize else out
 
 
 def header_facts(lines: DataFrame, numbered: DataFrame | None = None) -> DataFrame:

@@ -14,9 +14,7 @@ and the driver only averages ``shards`` small weight vectors.
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Callable, Sequence
-from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -27,8 +25,6 @@ from pyspark.sql import functions as F
 
 from tallyline.operators.perceptron import ALPHA, margin_literal, predict
 
-_add = operator.add
-
 
 class OnlinePerceptron:
     """Exact online perceptron state over a fixed, ordered list of examples.
@@ -53,7 +49,7 @@ class OnlinePerceptron:
         for row in features:
             r = np.asarray(row)
             nz = np.flatnonzero(r)
-            self.terms.append([int(i) if r[i] > 0 else int(i) + self.f for i in nz])
+            self.terms.append(tuple(int(i) if r[i] > 0 else int(i) + self.f for i in nz))
 
     @property
     def weights(self) -> list[float]:
@@ -61,25 +57,29 @@ class OnlinePerceptron:
 
     def run_pass(self, start: int) -> int:
         """One pass from example ``start``, wrapping; returns the mistakes made."""
-        wx, f, alpha, y = self.wx, self.f, self.alpha, self.y
-        get = wx.__getitem__
+        wx, f, alpha, y, rows = self.wx, self.f, self.alpha, self.y, self.terms
         t = self.t
         mistakes = 0
         for r in chain(range(start, self.n), range(0, start)):
-            terms = self.terms[r]
-            m = reduce(_add, map(get, terms), 0.0) + -t
+            terms = rows[r]
+            m = 0.0
+            for j in terms:
+                m += wx[j]
+            m = m + -t
             p = 1 if m >= 0 else 0
             if p != y[r]:
                 mistakes += 1
                 c = alpha * (y[r] - p)
                 for j in terms:
                     if j < f:
-                        wx[j] = wx[j] + c
-                        wx[j + f] = -wx[j]
+                        v = wx[j] + c
+                        wx[j] = v
+                        wx[j + f] = -v
                     else:
                         i = j - f
-                        wx[i] = wx[i] + c * -1
-                        wx[j] = -wx[i]
+                        v = wx[i] + c * -1
+                        wx[i] = v
+                        wx[j] = -v
                 t = t + c * -1
         self.t = t
         return mistakes
@@ -180,7 +180,8 @@ def learning_curve(examples: DataFrame, keys: Sequence[str], epochs: int = 1000,
     """Train on the ``train_split`` rows of each key and score every split each ``every`` epochs.
 
     ``examples`` holds ``*keys, split, *order, y, features``.  Returns
-    ``*keys, epoch, split, correct, total, accuracy``.
+    ``*keys, epoch, split, correct, total, accuracy, weights, threshold``, the
+    last two being the model the row was scored with.
     """
     keys, order = list(keys), list(order)
     key_schema = examples.select(*keys).schema
@@ -199,16 +200,19 @@ def learning_curve(examples: DataFrame, keys: Sequence[str], epochs: int = 1000,
             for s, (x, y) in splits.items():
                 pred = (margins(x, model.weights, model.t) >= 0).astype(int)
                 correct = int((pred == y).sum())
-                rows.append((epoch, s, correct, len(y), correct * 100.0 / len(y) if len(y) else None))
+                rows.append((epoch, s, correct, len(y), correct * 100.0 / len(y) if len(y) else None,
+                             list(model.weights), model.t))
 
         model.train(epochs, on_epoch=report)
-        out = pd.DataFrame(rows, columns=["epoch", "split", "correct", "total", "accuracy"])
+        cols = ["epoch", "split", "correct", "total", "accuracy", "weights", "threshold"]
+        out = pd.DataFrame(rows, columns=cols)
         for k in keys:
             out.insert(0, k, pdf[k].iloc[0])
-        return out[[*keys, "epoch", "split", "correct", "total", "accuracy"]]
+        return out[[*keys, *cols]]
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in key_schema.fields)
-    schema += ", epoch int, split string, correct bigint, total bigint, accuracy double"
+    schema += (", epoch int, split string, correct bigint, total bigint, accuracy double, "
+               "weights array<double>, threshold double")
     return (examples.select(*keys, "split", *order, "y", "features")
             .groupBy(*keys).applyInPandas(fit, schema))
 

@@ -30,8 +30,10 @@ def family_examples(spark: SparkSession, data_dir: str) -> DataFrame:
             .join(usable, "family"))
 
 
-def family_models(spark: SparkSession, data_dir: str, epochs: int = EPOCHS) -> DataFrame:
-    train = family_examples(spark, data_dir).filter(F.col("split") == "train")
+def family_models(spark: SparkSession, data_dir: str, epochs: int = EPOCHS,
+                  examples: DataFrame | None = None) -> DataFrame:
+    examples = examples if examples is not None else family_examples(spark, data_dir)
+    train = examples.filter(F.col("split") == "train")
     return tr.train_by_key(train, ["family"], epochs=epochs).select("family", "weights", "threshold")
 
 
@@ -55,17 +57,16 @@ def perceptron_training_run(spark: SparkSession, data_dir: str, epochs: int = EP
     final weights are written as a model table next to the run's outputs.
     """
     examples = family_examples(spark, data_dir)
-    curve = tr.learning_curve(examples, ["family"], epochs=epochs, every=every).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    models = train_per_family(spark, data_dir, epochs)
-    models.count()
-    return curve
+    curve = tr.learning_curve(examples, ["family"], epochs=epochs, every=every).checkpoint()
+    final = curve.filter((F.col("epoch") == epochs) & (F.col("split") == "train"))
+    write_table(final.select("family", "weights", "threshold"), work_dir(spark, "training_run_models"))
+    return curve.drop("weights", "threshold")
 
 
 def score_family_test_sets(spark: SparkSession, data_dir: str, epochs: int = EPOCHS) -> DataFrame:
     """Each usable family's test examples scored with the model trained on its train file."""
     examples = family_examples(spark, data_dir)
-    models = family_models(spark, data_dir, epochs)
+    models = family_models(spark, data_dir, epochs, examples)
     test = examples.filter(F.col("split") == "test").join(models, "family")
     margin = pc.margin_arrays(F.col("features"), F.col("weights"), F.col("threshold"))
     return test.select("family", "ord", "name", "y", margin.alias("margin")).withColumn(

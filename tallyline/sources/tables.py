@@ -5,6 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``; projections and filters reach the scan."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``; projections and filters reach the scan.
+
+    A table stored as fewer splits than the cluster has cores (a single small
+    file, one row group) would run all per-row work in that many tasks; with
+    ``spread`` such a scan is dealt round-robin over the default parallelism.
+    Large tables already have more splits than cores and are left as read.
+    Filters and column pruning are still pushed below the exchange.
+    """
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    if spread:
+        target = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
+    return df
