@@ -63,15 +63,18 @@ def amplify(examples: DataFrame, k: int, seed: int = 42, by: Sequence[str] = (),
     join against a round table is needed.
     """
     by = list(by)
-    sizes = examples.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")) if by else \
-        examples.agg(F.count(F.lit(1)).alias("_n"))
+    if by:
+        sizes = examples.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
     key = F.concat_ws(":", *[F.col(c).cast("string") for c in by], F.col("round").cast("string"),
                       F.col("ord").cast("string"))
     copies = (examples.withColumn("round", F.explode(F.sequence(F.lit(1), F.lit(k))))
               .withColumn("_h", seeded_hash(seed, key)))
     numbered = number_rows(copies, [*by, "round"], ["_h", "ord"],
                            F.shiftright(F.col("_h"), _HASH_BLOCK_SHIFT), name="_pos")
-    sized = numbered.join(sizes, by) if by else numbered.crossJoin(F.broadcast(sizes))
+    if by:
+        sized = numbered.join(sizes, by)
+    else:  # one group: its size is a scalar subquery
+        sized = numbered.withColumn("_n", examples.agg(F.count(F.lit(1))).scalar())
     shuffled = sized.select(
         *[c for c in examples.columns if c not in ("ord", "name")],
         "round",

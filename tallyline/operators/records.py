@@ -15,15 +15,24 @@ def tokenize_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
             .withColumn("n_tokens", F.size("tokens")))
 
 
-def parse_records(lines: DataFrame, spec: Spec, line_col: str = "line") -> tuple[DataFrame, DataFrame]:
+def parse_records(lines: DataFrame, spec: Spec, line_col: str = "line",
+                  on_error: str = "quarantine") -> tuple[DataFrame, DataFrame]:
     """Split records into well-formed coded examples and malformed ones.
 
     Returns ``(examples, malformed)``.  Examples gain ``name, label, y,
     features``; extra trailing tokens are ignored.  Malformed rows keep their
-    input columns plus ``n_tokens`` and ``reason``.
+    input columns plus ``n_tokens`` and ``reason``.  With ``on_error="raise"``
+    a record with too few tokens fails the job instead of being set aside.
     """
+    if on_error not in ("quarantine", "raise"):
+        raise ValueError("on_error must be 'quarantine' or 'raise'")
     need = spec.size + 2
     tok = tokenize_records(lines, line_col)
+    if on_error == "raise":
+        tok = tok.withColumn("n_tokens", F.when(
+            F.col("n_tokens") >= need, F.col("n_tokens")).otherwise(F.raise_error(F.concat(
+                F.lit("malformed record with "), F.col("n_tokens").cast("string"),
+                F.lit(f" tokens, needs {need}")))).cast("int"))
     good = tok.filter(F.col("n_tokens") >= need)
     examples = good.select(
         *[c for c in lines.columns if c != line_col],

@@ -23,7 +23,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.perceptron import ALPHA, margin_literal, predict
+from tallyline.operators.perceptron import ALPHA
 
 
 class OnlinePerceptron:
@@ -231,8 +231,9 @@ def train_mixed(examples: DataFrame, n_features: int, shards: int = 4, epochs: i
     where ``correct`` counts rows the shared model then predicts right.
 
     The examples are partitioned by shard once and kept; each epoch is one
-    narrow job over them plus one JVM-side count, and the driver holds only
-    ``shards`` weight vectors.
+    job over them (each shard also counts what the incoming shared model gets
+    right, which is the previous epoch's score), plus one final scoring job.
+    The driver holds only ``shards`` weight vectors.
     """
     sharded = (examples.select("ord", "y", "features")
                .withColumn("shard", F.pmod(F.col("ord"), F.lit(shards)).cast("int"))
@@ -243,34 +244,43 @@ def train_mixed(examples: DataFrame, n_features: int, shards: int = 4, epochs: i
     t = 0.0
     history = []
     try:
-        for epoch in range(epochs):
-            w_in, t_in, e = list(w), t, epoch
-
-            def one_pass(pdf: pd.DataFrame) -> pd.DataFrame:
-                pdf = pdf.sort_values("pos", kind="stable").reset_index(drop=True)
-                model = OnlinePerceptron(feature_matrix(pdf["features"], n_features), pdf["y"].to_numpy(),
-                                         w_in, t_in, alpha)
-                if model.n:
-                    model.run_pass(e % model.n)
-                return pd.DataFrame({"shard": [int(pdf["shard"].iloc[0])], "weights": [model.weights],
-                                     "threshold": [model.t]})
-
-            results = {r.shard: r for r in sharded.groupBy("shard").applyInPandas(
-                one_pass, "shard int, weights array<double>, threshold double").collect()}
+        for epoch in range(epochs + 1):
+            w_in, t_in, e, last = list(w), t, epoch, epoch == epochs
+
+            def passes(batches):
+                # Each task holds whole shards (the data was hash-partitioned
+                # by shard once).  Score a shard with the incoming shared
+                # values (the previous epoch's result), then run this epoch's
+                # pass from them.
+                frames = list(batches)
+                if not frames:
+                    return
+                part = pd.concat(frames, ignore_index=True)
+                for shard, pdf in part.groupby("shard", sort=True):
+                    pdf = pdf.sort_values("pos", kind="stable")
+                    x = feature_matrix(pdf["features"], n_features)
+                    y = pdf["y"].to_numpy()
+                    correct = int(((margins(x, w_in, t_in) >= 0).astype(int) == y).sum())
+                    model = OnlinePerceptron(x, y, w_in, t_in, alpha)
+                    if model.n and not last:
+                        model.run_pass(e % model.n)
+                    yield pd.DataFrame({"shard": [int(shard)], "weights": [model.weights],
+                                        "threshold": [model.t], "correct_in": [correct]})
+
+            results = {r.shard: r for r in sharded.mapInPandas(
+                passes, "shard int, weights array<double>, threshold double, correct_in bigint").collect()}
+            if epoch:
+                history.append((epoch, w_in, t_in, sum(r.correct_in for r in results.values())))
+            if last:
+                break
             acc_w, acc_t = [0.0] * n_features, 0.0
             for s in range(shards):
-                if s in results:
-                    r = results[s]
-                    acc_w = [a + b for a, b in zip(acc_w, r.weights)]
-                    acc_t = acc_t + r.threshold
-                else:  # an empty shard keeps the shared values
-                    acc_w = [a + b for a, b in zip(acc_w, w_in)]
-                    acc_t = acc_t + t_in
+                r = results.get(s)
+                shard_w, shard_t = (r.weights, r.threshold) if r is not None else (w_in, t_in)
+                acc_w = [a + b for a, b in zip(acc_w, shard_w)]
+                acc_t = acc_t + shard_t
             w = [a / shards for a in acc_w]
             t = acc_t / shards
-            correct = sharded.select(
-                F.count_if(predict(margin_literal(F.col("features"), w, t)) == F.col("y"))).first()[0]
-            history.append((epoch + 1, w, t, int(correct)))
     finally:
         sharded.unpersist()
     return history

@@ -92,3 +92,24 @@ def test_approx_distinct_order_independent(spark):
     a = approx_distinct(df, "b", "word").first()[1]
     b = approx_distinct(df.repartition(7).orderBy(F.rand(1)), "b", "word").first()[1]
     assert a == b == 37
+
+
+def test_parse_records_raise_or_quarantine(spark):
+    from tallyline.operators.records import parse_records
+    from tallyline.operators.spec import Feature, Spec
+    spec = Spec((Feature("a", "T", "F"), Feature("b", "T", "F")), Feature("output", "poor", "good"))
+    lines = spark.createDataFrame([("n1 good T F extra",), ("n2 poor\tF",), ("n3 ok X T",)], "line string")
+    ex, bad = parse_records(lines, spec)
+    assert sorted((r.name, r.y, r.features) for r in ex.collect()) == [("n1", 1, [0, 1]), ("n3", -1, [-1, 0])]
+    assert [r.n_tokens for r in bad.collect()] == [3]
+    ex2, _ = parse_records(lines, spec, on_error="raise")
+    with pytest.raises(Exception, match="malformed record"):
+        ex2.collect()
+
+
+def test_read_lines_counts_words(spark, tmp_path):
+    from tallyline.operators.wordcount import count_words
+    from tallyline.sources.text import read_lines
+    (tmp_path / "a.txt").write_text("a b a\n\nb  c\n")
+    got = {r.word: r["count"] for r in count_words(read_lines(spark, str(tmp_path))).collect()}
+    assert got == {"a": 2, "b": 2, "": 2, "c": 1}
