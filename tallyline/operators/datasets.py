@@ -147,9 +147,11 @@ def parse_examples(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, D
     the header rows and the per-file spec arrays.
     """
     tok = numbered_tokens(lines)
-    facts = header_facts(lines, tok)
+    # Per-file tables (one row per file) are read by every consumer of the
+    # parse; they are small, so they are materialized once.
+    facts = header_facts(lines, tok).checkpoint()
     specs = feature_specs(tok, facts)
-    arrays = spec_arrays(specs)
+    arrays = spec_arrays(specs).checkpoint()
     valid = facts.filter("valid").select("file_name", F.col("declared").alias("N")).join(arrays, "file_name")
     rec = tok.join(valid, "file_name").filter(
         (F.col("k") >= F.col("F") + 5) & (F.col("k") <= F.col("F") + 4 + F.col("N")))

@@ -115,9 +115,18 @@ def corrections(scored: DataFrame, alpha: float = ALPHA, y_col: str = "y",
             .withColumn("delta_threshold", c * F.lit(-1)))
 
 
+def distinct_models(models: DataFrame) -> DataFrame:
+    """One row per ``model_id`` (repeated rows of a model are copies).
+
+    De-duplicating on the id alone keeps every weight as stored: grouping on
+    the double values themselves would turn -0.0 into 0.0.
+    """
+    return models.select("model_id", "spec_name", "weights", "threshold").dropDuplicates(["model_id"])
+
+
 def usable_models(models: DataFrame, spec_name: str, n_features: int) -> DataFrame:
-    """Distinct stored models that fit the spec: right size, no null weight or threshold."""
-    distinct = models.select("model_id", "spec_name", "weights", "threshold").distinct()
+    """Stored models that fit the spec: right size, no null weight or threshold."""
+    distinct = distinct_models(models)
     return distinct.filter(
         (F.col("spec_name") == spec_name)
         & (F.size("weights") == n_features)
@@ -128,7 +137,7 @@ def usable_models(models: DataFrame, spec_name: str, n_features: int) -> DataFra
 
 def unusable_models(models: DataFrame, spec_name: str, n_features: int) -> DataFrame:
     """Stored models that cannot be used, each with its first reason."""
-    distinct = models.select("model_id", "spec_name", "weights", "threshold").distinct()
+    distinct = distinct_models(models)
     reason = (
         F.when(F.col("spec_name") != spec_name, F.lit("spec mismatch"))
         .when(F.col("weights").isNull(), F.lit("no weights"))

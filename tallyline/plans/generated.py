@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators import datasets as ds
+from tallyline.plans import datasets, scoring
 from tallyline.operators import generate as gen
 from tallyline.operators import perceptron as pc
 from tallyline.operators import wordcount as wc
@@ -85,6 +86,7 @@ def dataset_amplification(spark: SparkSession, data_dir: str, k: int = 2, seed:
     test, arrays = valid_test_examples(spark, data_dir)
     amplified = gen.amplify(test.select("file_name", "ord", "name", "label", "features"), k, seed,
                             by=["file_name"]).select("file_name", "ord", "round", "name", "label", "features")
+    amplified = amplified.checkpoint()  # written as files and returned: computed once
     write_dataset_files(amplified, arrays, work_dir(spark, "dataset_amplification"))
     return amplified
 
@@ -131,3 +133,37 @@ def amplified_embeddings_scoring(spark: SparkSession, data_dir: str, k: int = 10
         F.count_if(F.col("prediction") == 1).alias("n_positive"),
         F.count_if(F.col("prediction") == F.col("y")).alias("n_correct"),
     )
+
+
+# Round r of a file orders its examples by the first 15 hex digits of
+# MD5('<seed>:<file>:<r>:<ord>'), ties by ord.
+DATASET_AMPLIFICATION_SQL = datasets._PARSE_SQL + """,
+ex AS (SELECT file_name, ord, name, label, features FROM examples WHERE regexp_matches(file_name, '/test\\.txt$')),
+sizes AS (SELECT file_name, count(*) AS n FROM ex GROUP BY file_name),
+copies AS (SELECT ex.*, r.round FROM ex, (SELECT unnest(range(1, 3)) AS round) r),
+ranked AS (
+  SELECT copies.*, row_number() OVER (
+           PARTITION BY file_name, round
+           ORDER BY ('0x' || substr(md5('42:' || file_name || ':' || CAST(round AS VARCHAR) || ':'
+                                        || CAST(ord AS VARCHAR)), 1, 15))::BIGINT, ord) - 1 AS pos
+  FROM copies)
+SELECT file_name, ord, 0 AS round, name, label, features FROM ex
+UNION ALL
+SELECT r.file_name, r.round * s.n + r.pos AS ord, r.round::INTEGER AS round,
+       'testEx' || CAST(5000 + (r.round - 1) * s.n + r.pos AS VARCHAR) AS name, r.label, r.features
+FROM ranked r JOIN sizes s USING (file_name)
+"""
+
+# Every round is a permutation of the examples, so each round counts like round 0.
+AMPLIFIED_EMBEDDINGS_SCORING_SQL = f"""
+WITH e AS (SELECT vec_id, embedding FROM embeddings
+           WHERE embedding IS NOT NULL AND len(embedding) >= 20
+             AND NOT list_contains(list_transform(embedding[1:20], lambda v: v IS NULL), true)),
+x AS (SELECT CASE WHEN (0.0::DOUBLE + embedding[1]::DOUBLE + embedding[2]::DOUBLE + embedding[3]::DOUBLE) > 0
+                  THEN 1 ELSE 0 END AS y,
+             list_transform(embedding[1:20], lambda v: CASE WHEN v > 0 THEN 0 ELSE 1 END) AS features FROM e),
+s AS (SELECT y, CASE WHEN {scoring._BUILT_IN_MARGIN_SQL} >= 0 THEN 1 ELSE 0 END AS p FROM x)
+SELECT r.round::INTEGER AS round, count(*) AS n_rows, count(*) FILTER (WHERE p = 1) AS n_positive,
+       count(*) FILTER (WHERE p = y) AS n_correct
+FROM s, (SELECT unnest(range(0, 101)) AS round) r GROUP BY r.round
+"""

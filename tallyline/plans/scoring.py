@@ -330,3 +330,19 @@ x AS (SELECT CASE WHEN (0.0::DOUBLE + embedding[1]::DOUBLE + embedding[2]::DOUBL
              list_transform(embedding[1:20], lambda v: CASE WHEN v > 0 THEN 0 ELSE 1 END) AS features FROM e)
 SELECT y, CASE WHEN {_BUILT_IN_MARGIN_SQL} >= 0 THEN 1 ELSE 0 END AS prediction, count(*) AS n FROM x GROUP BY ALL
 """
+
+_USABLE_MODELS_SQL = """
+usable AS (SELECT DISTINCT model_id, weights, threshold FROM models
+           WHERE spec_name = 'rec20' AND len(weights) = 20
+             AND NOT list_contains(list_transform(weights, lambda w: w IS NULL), true) AND threshold IS NOT NULL)
+"""
+
+MODEL_WEIGHT_ROWS_SQL = "WITH " + _USABLE_MODELS_SQL + """,
+vals AS (SELECT model_id, unnest(range(0, 21)) AS pos, unnest(weights || [threshold]) AS weight FROM usable)
+SELECT v.model_id, v.pos::INTEGER AS pos,
+       CASE WHEN v.pos = 20 THEN 'threshold' ELSE f.feature END AS feature, v.weight,
+       printf('%.2f', v.weight) AS shown
+FROM vals v LEFT JOIN feature_specs f ON f.spec_name = 'rec20' AND f.pos = v.pos
+"""
+
+REBUILD_MODELS_FROM_WEIGHT_ROWS_SQL = "WITH " + _USABLE_MODELS_SQL + "SELECT model_id, weights, threshold FROM usable"

@@ -24,12 +24,20 @@ def test_weight_rows_round_trip(spark, sf001):
     per_model = rows.groupBy("model_id").count().collect()
     assert per_model and all(r["count"] == 21 for r in per_model)
     rebuilt = {r.model_id: (r.weights, r.threshold) for r in scoring.rebuild_models(rows.orderBy(F.rand(3))).collect()}
-    usable = pc.usable_models(spark.read.parquet(f"{sf001}/models.parquet"), "rec20", 20).collect()
-    assert {r.model_id: (r.weights, r.threshold) for r in usable} == rebuilt
+    import pyarrow.parquet as pq
+    raw = pq.read_table(f"{sf001}/models.parquet").to_pylist()
+    stored = {r["model_id"]: (r["weights"], r["threshold"]) for r in raw
+              if len(r["weights"]) == 20 and None not in r["weights"] and r["threshold"] is not None}
+    assert stored == rebuilt
     import math
-    for mid, (w, _) in rebuilt.items():
-        orig = next(r.weights for r in usable if r.model_id == mid)
-        assert [math.copysign(1, a) for a in w] == [math.copysign(1, b) for b in orig]
+    negative_zeros = 0
+    for mid, (w, t) in rebuilt.items():
+        orig = stored[mid][0] + [stored[mid][1]]
+        assert [math.copysign(1, a) for a in w + [t]] == [math.copysign(1, b) for b in orig]
+        negative_zeros += sum(1 for a in w if a == 0 and math.copysign(1, a) < 0)
+    assert negative_zeros > 0
+    shown = {(r.model_id, r.pos): r.shown for r in rows.collect()}
+    assert any(v == "-0.00" for v in shown.values())
 
 
 def test_unusable_models_have_reasons(spark, sf001):

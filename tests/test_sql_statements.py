@@ -26,6 +26,9 @@ JOBS = [
     (datasets, "family_spec_consistency"), (datasets, "example_feature_rows"),
     (datasets, "format_examples"), (datasets, "describe_datasets"),
     (generated, "random_word_draws"), (generated, "generated_word_batch_counts"),
+    (generated, "dataset_amplification"), (generated, "amplified_embeddings_scoring"),
+    (scoring, "model_weight_rows"), (scoring, "rebuild_models_from_weight_rows"),
+    (datasets, "examples_at_positions"),
 ]
 
 
@@ -55,6 +58,14 @@ def test_events_batches(spark, sf001):
     assert rows[-1].keys_so_far == 7310
 
 
+def test_mixed_training_on_embeddings(spark, sf001):
+    from tallyline.plans import training
+    rows = training.embeddings_mixed_training(spark, sf001).collect()
+    got = {(r.shards, r.epoch): r.correct for r in rows}
+    assert [got[(4, e)] for e in range(1, 6)] == [401, 379, 343, 375, 361]
+    assert [got[(1, e)] for e in range(1, 6)] == [360, 384, 395, 367, 364]
+
+
 def test_events_gapped_windows(spark, sf001):
     df = wordcount.events_gapped_window_counts(spark, sf001)
     assert df.count() == 1301
