@@ -121,3 +121,22 @@ def test_read_lines_counts_words(spark, tmp_path):
     (tmp_path / "a.txt").write_text("a b a\n\nb  c\n")
     got = {r.word: r["count"] for r in count_words(read_lines(spark, str(tmp_path))).collect()}
     assert got == {"a": 2, "b": 2, "": 2, "c": 1}
+
+
+def test_duplicate_files_small(spark):
+    from tallyline.operators.audit import duplicate_files
+    rows = [("a", 1, "x", 1), ("a", 2, "y", 1), ("b", 1, "x", 2), ("b", 2, "y", 2),
+            ("c", 1, "y", 3), ("c", 2, "x", 3), ("d", 1, "x", 0), ("d", 2, "y", 0), ("e", 1, "", 4)]
+    df = spark.createDataFrame(rows, "file_name string, line_no int, line string, t long").withColumn(
+        "arrived_at", F.timestamp_seconds("t")).drop("t")
+    got = {r.file_name: r.copy_of for r in duplicate_files(df).collect()}
+    assert got == {"a": "d", "b": "d", "c": None, "d": None, "e": None}
+
+
+def test_lateness_small(spark):
+    from tallyline.operators.audit import lateness
+    rows = [("t", 0, o, ts) for o, ts in [(1, 10), (2, 30), (3, 20), (4, 40), (5, 5)]] + [("t", 1, 1, 100)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, s long").withColumn(
+        "timestamp", F.timestamp_seconds("s")).drop("s")
+    got = {(r.partition, r.offset): r.lateness_us // 1_000_000 for r in lateness(df, block=2).collect()}
+    assert got == {(0, 1): 0, (0, 2): 0, (0, 3): 10, (0, 4): 0, (0, 5): 35, (1, 1): 0}

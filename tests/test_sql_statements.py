@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallyline.plans import datasets, generated, scoring, topic_checks, wordcount
+from tallyline.plans import datasets, generated, quality, scoring, topic_checks, wordcount
 from tests.oracle import assert_same
 
 JOBS = [
@@ -29,6 +29,7 @@ JOBS = [
     (generated, "dataset_amplification"), (generated, "amplified_embeddings_scoring"),
     (scoring, "model_weight_rows"), (scoring, "rebuild_models_from_weight_rows"),
     (datasets, "examples_at_positions"),
+    (quality, "inbox_duplicate_files"), (quality, "topic_lateness_profile"),
 ]
 
 
