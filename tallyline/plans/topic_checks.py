@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyline.operators import wordcount as wc
 from tallyline.operators.audit import message_audit
 from tallyline.operators.sketches import approx_distinct, heavy_hitters
-from tallyline.plans.wordcount import TEXT_TOPIC, _MINUTE_TOKENS_SQL, _minute_lines, topic_lines
+from tallyline.plans.wordcount import _MINUTE_TOKENS_SQL, _minute_lines, topic_lines
 from tallyline.sources.tables import read_table
 
 
