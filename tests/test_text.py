@@ -25,7 +25,7 @@ def test_single_space_tokens(spark):
 
 
 def _java_split(line: str) -> list[str]:
-    """Reference splitting rule written out plainly: split on ' ', drop trailing empties."""
+    """The splitting rule written out plainly: split on ' ', drop trailing empties."""
     parts = line.split(" ")
     while parts and parts[-1] == "" and len(parts) > 1:
         parts.pop()
