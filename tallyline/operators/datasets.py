@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.text import java_trim, whitespace_tokens
 from tallyline.operators.ordering import number_rows
 
-LINE_BLOCK = 4096
+LINE_BLOCK = 1 << 20  # lines numbered per block: larger files are split across tasks
 NON_NEGATIVE_INT = r"^[0-9]{1,9}$"
 
 

@@ -19,8 +19,9 @@ DEFAULT_VOCABULARY = ("nathan", "mike", "jackson", "golda", "bertels")
 ALPHABET = "abcde"
 RENAME_PREFIX = "testEx"
 RENAME_START = 5000
-# Blocks of the 60-bit draw used to number a shuffled round without one task per round.
-_HASH_BLOCK_SHIFT = 48
+# Rows per block when numbering a shuffled round: a round larger than this is
+# numbered by several tasks, split on the leading bits of its 60-bit draws.
+TARGET_BLOCK_ROWS = 1 << 20
 
 
 def random_words(ids: DataFrame, id_col: str = "id", vocabulary: Sequence[str] = DEFAULT_VOCABULARY,
@@ -60,22 +61,26 @@ def amplify(examples: DataFrame, k: int, seed: int = 42, by: Sequence[str] = (),
     ``r`` puts every original exactly once at positions ``0..n-1`` ordered by a
     seeded hash, named ``prefix + (start + (r - 1) * n + pos)``, at new
     ``ord = r * n + pos``.  Copies are made with ``explode`` on each row, so no
-    join against a round table is needed.
+    join against a round table is needed; positions are numbered in blocks of
+    the draw's leading bits, one block per round unless the round is larger
+    than ``TARGET_BLOCK_ROWS``.
     """
     by = list(by)
-    if by:
-        sizes = examples.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
     key = F.concat_ws(":", *[F.col(c).cast("string") for c in by], F.col("round").cast("string"),
                       F.col("ord").cast("string"))
     copies = (examples.withColumn("round", F.explode(F.sequence(F.lit(1), F.lit(k))))
               .withColumn("_h", seeded_hash(seed, key)))
-    numbered = number_rows(copies, [*by, "round"], ["_h", "ord"],
-                           F.shiftright(F.col("_h"), _HASH_BLOCK_SHIFT), name="_pos")
     if by:
-        sized = numbered.join(sizes, by)
+        sizes = examples.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+        sized = copies.join(sizes, by)
     else:  # one group: its size is a scalar subquery
-        sized = numbered.withColumn("_n", examples.agg(F.count(F.lit(1))).scalar())
-    shuffled = sized.select(
+        sized = copies.withColumn("_n", examples.agg(F.count(F.lit(1))).scalar())
+    # As many leading bits of the draw as it takes to keep blocks near TARGET_BLOCK_ROWS.
+    bits = F.greatest(F.lit(0), F.ceil(F.log2(F.col("_n") / F.lit(TARGET_BLOCK_ROWS)))).cast("int")
+    sized = sized.withColumn("_bits", F.least(bits, F.lit(60)))
+    numbered = number_rows(sized, [*by, "round"], ["_h", "ord"],
+                           F.expr("shiftright(_h, 60 - _bits)"), name="_pos")
+    shuffled = numbered.select(
         *[c for c in examples.columns if c not in ("ord", "name")],
         "round",
         ((F.col("round") * F.col("_n")) + F.col("_pos") - 1).alias("ord"),

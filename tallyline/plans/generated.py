@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,13 +127,18 @@ def amplified_embeddings_scoring(spark: SparkSession, data_dir: str, k: int = 10
     from tallyline.operators.ordering import number_rows
     dense = number_rows(examples, [], ["ord"], F.floor(F.col("ord") / 65536), name="rn").withColumn(
         "ord", F.col("rn") - 1).drop("rn")
-    scored = pc.score(gen.amplify(dense, k, seed), pc.BUILT_IN)
-    scored.write.format("noop").mode("overwrite").save()
-    return scored.groupBy("round").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col("prediction") == 1).alias("n_positive"),
-        F.count_if(F.col("prediction") == F.col("y")).alias("n_correct"),
-    )
+    scored = pc.score(gen.amplify(dense, k, seed), pc.BUILT_IN).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        scored.write.format("noop").mode("overwrite").save()
+        # One row per round (k + 1 rows): small enough to hand back as a local frame.
+        summary = scored.groupBy("round").agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_if(F.col("prediction") == 1).alias("n_positive"),
+            F.count_if(F.col("prediction") == F.col("y")).alias("n_correct"),
+        ).collect()
+    finally:
+        scored.unpersist()
+    return spark.createDataFrame(summary, "round int, n_rows bigint, n_positive bigint, n_correct bigint")
 
 
 # Round r of a file orders its examples by the first 15 hex digits of
