@@ -61,3 +61,24 @@ def shared_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/tallyline/{job}/{uuid.uuid4().hex}"
+
+
+def cluster_conf(input_bytes: int, executor_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Shuffle and split sizes for a job reading ``input_bytes`` on ``executor_cores`` cores.
+
+    The initial shuffle width gives each reduce task about
+    ``target_partition_bytes`` of input (at least two waves of the cluster's
+    cores, at most 100,000 partitions); adaptive execution then merges small
+    partitions and splits skewed ones around the same advisory size.  Scan
+    splits use the same size, so a task's input fits comfortably in executor
+    memory.
+    """
+    by_size = -(-input_bytes // target_partition_bytes)
+    partitions = int(min(100_000, max(2 * executor_cores, by_size)))
+    size = str(target_partition_bytes)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": size,
+    }
