@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.sources.messages import MESSAGE_ID
@@ -75,8 +75,6 @@ def lateness(messages: DataFrame, block: int = 65_536) -> DataFrame:
     partition is spread over many tasks.  Returns the input columns plus
     ``lateness_us`` (0 when the message is not behind).
     """
-    from pyspark.sql import Window
-
     part = ["topic", "partition"]
     t = F.unix_micros("timestamp")
     tagged = messages.withColumn("_blk", F.floor(F.col("offset") / block)).withColumn("_t", t)

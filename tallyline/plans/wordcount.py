@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.operators import wordcount as wc
 from tallyline.operators.windows import gapped, ntz_micros, tumbling
 from tallyline.session import work_dir
 from tallyline.sinks.text import write_text
-from tallyline.sources.messages import message_lines, minute_batch, offset_span, subscribed_messages
+from tallyline.sources.messages import (
+    decoded_messages,
+    distinct_messages,
+    message_lines,
+    minute_batch,
+    offset_span,
+    subscribed_messages,
+)
 from tallyline.sources.tables import read_table
 from tallyline.sources.text import distinct_doc_lines
 
@@ -134,7 +141,6 @@ def topic_lines(spark: SparkSession, data_dir: str, extra=()) -> DataFrame:
     messages = read_table(spark, data_dir, "messages")
     if not extra:
         return message_lines(messages, TEXT_TOPIC)
-    from tallyline.sources.messages import decoded_messages
     return decoded_messages(messages, [TEXT_TOPIC], extra)
 
 
@@ -233,7 +239,6 @@ SELECT word, count(*) AS count FROM (SELECT unnest({tokens_sql('line')}) AS word
 
 def rows_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages in each one-minute batch of each topic, whatever their value."""
-    from tallyline.sources.messages import distinct_messages
     msgs = distinct_messages(read_table(spark, data_dir, "messages"), ["timestamp"])
     return msgs.groupBy("topic", minute_batch(F.col("timestamp")).alias("batch_id")).agg(
         F.count(F.lit(1)).alias("n")
@@ -306,7 +311,6 @@ def events_batch_key_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     ``keys_so_far`` counts each key once, in the first batch where it occurs,
     and accumulates those first-seen counts over the (few) batch rows.
     """
-    from pyspark.sql import Window
     ev = (read_table(spark, data_dir, "events")
           .filter(F.col("ts").isNotNull() & F.col("user_id").isNotNull() & F.col("props").isNotNull())
           .select(((F.dayofmonth("ts") - 1) / 10).cast("bigint").alias("batch_id"),
