@@ -126,18 +126,33 @@ def _group_rows(pdf: pd.DataFrame, order: Sequence[str]) -> pd.DataFrame:
     return pdf.sort_values(list(order), kind="stable").reset_index(drop=True)
 
 
+MAX_GROUP_ROWS = 20_000_000
+
+
+def _check_group(pdf: pd.DataFrame, limit: int) -> None:
+    if len(pdf) > limit:
+        raise ValueError(
+            f"a key holds {len(pdf)} examples, more than the {limit} one task trains exactly; "
+            "train it with train_mixed, which spreads the examples over shards")
+
+
 def train_by_key(examples: DataFrame, keys: Sequence[str], n_features: int | None = None,
-                 epochs: int = 1000, alpha: float = ALPHA, order: Sequence[str] = ("ord",)) -> DataFrame:
+                 epochs: int = 1000, alpha: float = ALPHA, order: Sequence[str] = ("ord",),
+                 max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Exact online training, one model per key: ``*keys, n_records, weights, threshold``.
 
     ``examples`` holds ``*keys, *order, y, features``; within a key the rows
     are visited in ``order``.  The number of features is taken per key from
-    the first row when ``n_features`` is not given.
+    the first row when ``n_features`` is not given.  Each key is trained in
+    one task, as the rule is sequential; a key with more than
+    ``max_group_rows`` examples fails with a pointer to :func:`train_mixed`
+    instead of exhausting the task's memory.
     """
     keys, order = list(keys), list(order)
     key_schema = examples.select(*keys).schema
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        _check_group(pdf, max_group_rows)
         pdf = _group_rows(pdf, order)
         f = n_features if n_features is not None else (len(pdf["features"].iloc[0]) if len(pdf) else 0)
         model = OnlinePerceptron(feature_matrix(pdf["features"], f), pdf["y"].to_numpy(),
@@ -153,12 +168,14 @@ def train_by_key(examples: DataFrame, keys: Sequence[str], n_features: int | Non
 
 
 def mistakes_by_epoch(examples: DataFrame, keys: Sequence[str], epochs: int = 1000,
-                      alpha: float = ALPHA, order: Sequence[str] = ("ord",)) -> DataFrame:
+                      alpha: float = ALPHA, order: Sequence[str] = ("ord",),
+                      max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Per key and epoch (1-based): mistakes during the pass and the threshold after it."""
     keys, order = list(keys), list(order)
     key_schema = examples.select(*keys).schema
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        _check_group(pdf, max_group_rows)
         pdf = _group_rows(pdf, order)
         f = len(pdf["features"].iloc[0]) if len(pdf) else 0
         model = OnlinePerceptron(feature_matrix(pdf["features"], f), pdf["y"].to_numpy(), [0.0] * f, 0.0, alpha)
@@ -176,7 +193,7 @@ def mistakes_by_epoch(examples: DataFrame, keys: Sequence[str], epochs: int = 10
 
 def learning_curve(examples: DataFrame, keys: Sequence[str], epochs: int = 1000, every: int = 50,
                    train_split: str = "train", alpha: float = ALPHA,
-                   order: Sequence[str] = ("ord",)) -> DataFrame:
+                   order: Sequence[str] = ("ord",), max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Train on the ``train_split`` rows of each key and score every split each ``every`` epochs.
 
     ``examples`` holds ``*keys, split, *order, y, features``.  Returns
@@ -187,6 +204,7 @@ def learning_curve(examples: DataFrame, keys: Sequence[str], epochs: int = 1000,
     key_schema = examples.select(*keys).schema
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        _check_group(pdf, max_group_rows)
         pdf = _group_rows(pdf, ["split", *order])
         f = len(pdf["features"].iloc[0]) if len(pdf) else 0
         splits = {s: (feature_matrix(g["features"], f), g["y"].to_numpy()) for s, g in pdf.groupby("split")}

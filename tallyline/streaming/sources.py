@@ -17,12 +17,12 @@ MESSAGE_SCHEMA = ("key binary, value binary, topic string, partition int, offset
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files ``<name>.parquet`` or ``<name>/*.parquet``-style exports of a folder.
+    """Stream a table's Parquet files in a folder: ``<name>.parquet`` and later ``<name>-*.parquet``.
 
     Files present at start are read as well as files that land later; with
     ``max_files_per_trigger`` each batch takes at most that many files.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

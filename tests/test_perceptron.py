@@ -138,3 +138,10 @@ def test_evaluate_and_corrections(spark):
     corr = {r.y: r for r in pc.corrections(df).collect()}
     assert corr[1].d == 1 and corr[1].delta_weights == [0.1, 0.0] and corr[1].delta_threshold == -0.1
     assert corr[-1].d == -2 and corr[-1].delta_weights == [-0.2, 0.2]
+
+
+def test_oversized_key_fails_with_a_pointer(spark):
+    df = spark.createDataFrame([("k", i, i % 2, [1, 0]) for i in range(10)],
+                               "family string, ord long, y int, features array<int>")
+    with pytest.raises(Exception, match="train_mixed"):
+        train_by_key(df, ["family"], epochs=1, max_group_rows=5).collect()
