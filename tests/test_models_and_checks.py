@@ -140,3 +140,22 @@ def test_lateness_small(spark):
         "timestamp", F.timestamp_seconds("s")).drop("s")
     got = {(r.partition, r.offset): r.lateness_us // 1_000_000 for r in lateness(df, block=2).collect()}
     assert got == {(0, 1): 0, (0, 2): 0, (0, 3): 10, (0, 4): 0, (0, 5): 35, (1, 1): 0}
+
+
+def test_offset_span_counts(spark, sf001):
+    from tests.oracle import duck
+    from tallyline.plans.wordcount import tokens_sql
+    con = duck(sf001)
+    lo, hi = con.execute("SELECT min(\"offset\"), max(\"offset\") FROM messages "
+                         "WHERE topic = 'text-lines' AND partition = 1").fetchall()[0]
+    start, end = lo + (hi - lo) // 3, lo + 2 * (hi - lo) // 3
+    got = {r.word: r["count"] for r in wordcount.topic_offset_range_word_count(
+        spark, sf001, partition=1, start=start, end=end).collect()}
+    sql = f"""
+        WITH m AS (SELECT DISTINCT "offset", coalesce(try(decode(value)), chr(65533) || try(decode(value[2:]))) AS line
+                   FROM messages WHERE topic = 'text-lines' AND partition = 1 AND value IS NOT NULL
+                     AND "offset" >= {start} AND "offset" < {end})
+        SELECT word, count(*) FROM (SELECT unnest({tokens_sql('line')}) AS word FROM m) GROUP BY word"""
+    assert got == dict(con.execute(sql).fetchall())
+    assert got
+    assert wordcount.topic_offset_range_word_count(spark, sf001, partition=1, start=end, end=end).count() == 0
