@@ -143,7 +143,7 @@ def amplified_embeddings_scoring(spark: SparkSession, data_dir: str, k: int = 10
 
 # Round r of a file orders its examples by the first 15 hex digits of
 # MD5('<seed>:<file>:<r>:<ord>'), ties by ord.
-DATASET_AMPLIFICATION_SQL = datasets._PARSE_SQL + """,
+DATASET_AMPLIFICATION_SQL = datasets.DATASET_PARSE_SQL + """,
 ex AS (SELECT file_name, ord, name, label, features FROM examples WHERE regexp_matches(file_name, '/test\\.txt$')),
 sizes AS (SELECT file_name, count(*) AS n FROM ex GROUP BY file_name),
 copies AS (SELECT ex.*, r.round FROM ex, (SELECT unnest(range(1, 3)) AS round) r),
@@ -168,7 +168,7 @@ WITH e AS (SELECT vec_id, embedding FROM embeddings
 x AS (SELECT CASE WHEN (0.0::DOUBLE + embedding[1]::DOUBLE + embedding[2]::DOUBLE + embedding[3]::DOUBLE) > 0
                   THEN 1 ELSE 0 END AS y,
              list_transform(embedding[1:20], lambda v: CASE WHEN v > 0 THEN 0 ELSE 1 END) AS features FROM e),
-s AS (SELECT y, CASE WHEN {scoring._BUILT_IN_MARGIN_SQL} >= 0 THEN 1 ELSE 0 END AS p FROM x)
+s AS (SELECT y, CASE WHEN {scoring.BUILT_IN_MARGIN_SQL} >= 0 THEN 1 ELSE 0 END AS p FROM x)
 SELECT r.round::INTEGER AS round, count(*) AS n_rows, count(*) FILTER (WHERE p = 1) AS n_positive,
        count(*) FILTER (WHERE p = y) AS n_correct
 FROM s, (SELECT unnest(range(0, 101)) AS round) r GROUP BY r.round

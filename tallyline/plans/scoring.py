@@ -225,7 +225,8 @@ def _unrolled(features: str, weights: list[str], threshold: str) -> str:
     return f"({acc} + (-1)::DOUBLE * {threshold})"
 
 
-_BUILT_IN_MARGIN_SQL = _unrolled("features", [f"({w})::DOUBLE" for w in pc.BUILT_IN_WEIGHTS],
+# The built-in model's margin over a ``features`` list, summed left to right.
+BUILT_IN_MARGIN_SQL = _unrolled("features", [f"({w})::DOUBLE" for w in pc.BUILT_IN_WEIGHTS],
                                  f"({pc.BUILT_IN_THRESHOLD})::DOUBLE")
 _MODEL_MARGIN_SQL = _unrolled("r.features", [f"mo.weights[{i + 1}]" for i in range(20)], "mo.threshold")
 
@@ -251,7 +252,7 @@ models_ok AS (
 scored AS (
   SELECT mo.model_id, r.*, {_MODEL_MARGIN_SQL} AS margin
   FROM records r, models_ok mo),
-builtin AS (SELECT *, {_BUILT_IN_MARGIN_SQL} AS margin FROM records)
+builtin AS (SELECT *, {BUILT_IN_MARGIN_SQL} AS margin FROM records)
 """
 
 PARSE_SCORE_RECORDS_SQL = _RECORDS_SQL + """
@@ -328,7 +329,7 @@ WITH e AS (SELECT vec_id, embedding FROM embeddings
 x AS (SELECT CASE WHEN (0.0::DOUBLE + embedding[1]::DOUBLE + embedding[2]::DOUBLE + embedding[3]::DOUBLE) > 0
                   THEN 1 ELSE 0 END AS y,
              list_transform(embedding[1:20], lambda v: CASE WHEN v > 0 THEN 0 ELSE 1 END) AS features FROM e)
-SELECT y, CASE WHEN {_BUILT_IN_MARGIN_SQL} >= 0 THEN 1 ELSE 0 END AS prediction, count(*) AS n FROM x GROUP BY ALL
+SELECT y, CASE WHEN {BUILT_IN_MARGIN_SQL} >= 0 THEN 1 ELSE 0 END AS prediction, count(*) AS n FROM x GROUP BY ALL
 """
 
 _USABLE_MODELS_SQL = """

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from tallyline.operators import wordcount as wc
 from tallyline.operators.audit import message_audit
 from tallyline.operators.sketches import approx_distinct, heavy_hitters
-from tallyline.plans.wordcount import _MINUTE_TOKENS_SQL, _minute_lines, topic_lines
+from tallyline.plans.wordcount import MINUTE_COUNTS_SQL, topic_minute_lines, topic_lines
 from tallyline.sources.tables import read_table
 
 
 def approx_distinct_words_per_batch(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct words of each one-minute batch from a fixed-size sketch."""
-    toks = wc.tokenize(_minute_lines(spark, data_dir), keep=["batch_id"])
+    toks = wc.tokenize(topic_minute_lines(spark, data_dir), keep=["batch_id"])
     return approx_distinct(toks, "batch_id", "word", rsd, name="approx_words")
 
 
@@ -44,7 +44,7 @@ SELECT r.topic, r.rows, count(*) AS messages, r.rows - count(*) AS repeated_rows
 FROM p JOIN r USING (topic) GROUP BY r.topic, r.rows
 """
 
-HEAVY_HITTER_WORDS_SQL = _MINUTE_TOKENS_SQL + """,
+HEAVY_HITTER_WORDS_SQL = MINUTE_COUNTS_SQL + """,
 tot AS (SELECT word, sum(count) AS c FROM counts GROUP BY word)
 SELECT word, c::BIGINT AS approx_count FROM tot WHERE c >= 0.001 * (SELECT sum(c) FROM tot)
 """

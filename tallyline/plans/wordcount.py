@@ -138,6 +138,7 @@ FROM lines GROUP BY batch_id
 # ---------------------------------------------------------------- text topic
 
 def topic_lines(spark: SparkSession, data_dir: str, extra=()) -> DataFrame:
+    """Distinct text-topic messages with a value, decoded as ``line`` (plus ``extra`` columns)."""
     messages = read_table(spark, data_dir, "messages")
     if not extra:
         return message_lines(messages, TEXT_TOPIC)
@@ -155,7 +156,8 @@ FROM messages WHERE topic = 'text-lines' AND value IS NOT NULL
 """
 
 
-def _minute_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_minute_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text-topic lines with the one-minute ``batch_id`` of their message time."""
     return topic_lines(spark, data_dir, extra=["timestamp"]).withColumn(
         "batch_id", minute_batch(F.col("timestamp"))
     )
@@ -163,42 +165,43 @@ def _minute_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_batch_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts within each one-minute batch of the text topic."""
-    return wc.batch_counts(_minute_lines(spark, data_dir))
+    return wc.batch_counts(topic_minute_lines(spark, data_dir))
 
 
-_MINUTE_TOKENS_SQL = f"""
+# Common start of the per-minute statements: distinct lines, tokens and counts per batch.
+MINUTE_COUNTS_SQL = f"""
 WITH lines AS ({_TEXT_LINES_SQL}),
 toks AS (SELECT epoch_us(timestamp) // 60000000 AS batch_id, unnest({tokens_sql('line')}) AS word FROM lines),
 counts AS (SELECT batch_id, word, count(*) AS count FROM toks GROUP BY batch_id, word)
 """
 
-TOPIC_BATCH_WORD_COUNTS_SQL = _MINUTE_TOKENS_SQL + "SELECT batch_id, word, count FROM counts"
+TOPIC_BATCH_WORD_COUNTS_SQL = MINUTE_COUNTS_SQL + "SELECT batch_id, word, count FROM counts"
 
 
 def running_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each one-minute batch, the new total of every word the batch touched."""
-    return wc.running_totals(wc.batch_counts(_minute_lines(spark, data_dir)))
+    return wc.running_totals(wc.batch_counts(topic_minute_lines(spark, data_dir)))
 
 
-RUNNING_WORD_TOTALS_SQL = _MINUTE_TOKENS_SQL + (
+RUNNING_WORD_TOTALS_SQL = MINUTE_COUNTS_SQL + (
     "SELECT batch_id, word, sum(count) OVER (PARTITION BY word ORDER BY batch_id) AS total FROM counts"
 )
 
 
 def updated_words_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct words each one-minute batch updated in the running totals."""
-    return wc.updated_words(wc.batch_counts(_minute_lines(spark, data_dir)))
+    return wc.updated_words(wc.batch_counts(topic_minute_lines(spark, data_dir)))
 
 
-UPDATED_WORDS_PER_BATCH_SQL = _MINUTE_TOKENS_SQL + "SELECT batch_id, count(*) AS n FROM counts GROUP BY batch_id"
+UPDATED_WORDS_PER_BATCH_SQL = MINUTE_COUNTS_SQL + "SELECT batch_id, count(*) AS n FROM counts GROUP BY batch_id"
 
 
 def word_count_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each one-minute batch, every word seen so far with its total."""
-    return wc.snapshots(wc.batch_counts(_minute_lines(spark, data_dir)))
+    return wc.snapshots(wc.batch_counts(topic_minute_lines(spark, data_dir)))
 
 
-WORD_COUNT_SNAPSHOTS_SQL = _MINUTE_TOKENS_SQL + """,
+WORD_COUNT_SNAPSHOTS_SQL = MINUTE_COUNTS_SQL + """,
 b AS (SELECT DISTINCT batch_id FROM counts),
 firsts AS (SELECT word, min(batch_id) AS first_b FROM counts GROUP BY word)
 SELECT b.batch_id, f.word,
