@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.llm import language_id, packing, quality_rules, toxicity, vector_search
+from tallyline.llm import language_id, markov, packing, quality_rules, toxicity, vector_search
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -60,3 +60,10 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.train(documents.where(_remainder(4) != 2).join(labels, "doc_id"))
     found = toxicity.score(documents, model)
     return found.select("doc_id", (_remainder(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "passages")
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-likelihood of every document under unigrams and under a hidden Markov model; a tenth is held out from learning."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "text", (_remainder(10) != 0).alias("training"))
+    found = markov.score(documents)
+    return found.select("doc_id", (_remainder(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
