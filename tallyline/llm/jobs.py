@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.llm import language_id, markov, packing, quality_rules, toxicity, vector_search
+from tallyline.llm import language_id, markov, mixing, packing, quality_rules, toxicity, vector_search
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,3 +67,16 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = table(spark, data_dir, "documents").select("doc_id", "text", (_remainder(10) != 0).alias("training"))
     found = markov.score(documents)
     return found.select("doc_id", (_remainder(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+# Weights of the training mixture among siblings; what is not named has weight 1.
+MIXTURE = {
+    ("prose",): 9.0, ("listing",): 1.0,
+    ("prose", "en"): 5.0, ("prose", "de"): 2.0, ("prose", "fr"): 2.0, ("prose", "es"): 2.0,
+}
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training mixture over all documents, as large as the corpus: which documents are taken, and in which epochs."""
+    documents = mixing.with_domain(table(spark, data_dir, "documents")).select("doc_id", "domain", "lang", "source", "n_tokens")
+    return mixing.mix(documents, weights=MIXTURE)
