@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.llm import language_id, markov, mixing, packing, quality_rules, toxicity, vector_search
+from tallyline.llm import language_id, markov, mixing, packing, quality_rules, repeated_passages, toxicity, vector_search
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -80,3 +80,8 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training mixture over all documents, as large as the corpus: which documents are taken, and in which epochs."""
     documents = mixing.with_domain(table(spark, data_dir, "documents")).select("doc_id", "domain", "lang", "source", "n_tokens")
     return mixing.mix(documents, weights=MIXTURE)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in passages of 20 words that occur earlier, and a checksum of the rest."""
+    return repeated_passages.remove_repeats(table(spark, data_dir, "documents"), with_text=False)
