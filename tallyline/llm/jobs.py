@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.llm import language_id, markov, mixing, packing, quality_rules, repeated_passages, toxicity, vector_search
+from tallyline.llm import language_id, markov, mixing, near_duplicates, packing, quality_rules, repeated_passages, toxicity, vector_search
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -85,3 +85,8 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document lie in passages of 20 words that occur earlier, and a checksum of the rest."""
     return repeated_passages.remove_repeats(table(spark, data_dir, "documents"), with_text=False)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class of near duplicates of every document, with its number of links and copies."""
+    return near_duplicates.near_duplicates(table(spark, data_dir, "documents"))
