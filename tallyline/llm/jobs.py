@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.llm import language_id, markov, mixing, near_duplicates, packing, quality_rules, repeated_passages, toxicity, vector_search
+from tallyline.llm import (
+    language_id,
+    markov,
+    mixing,
+    near_duplicates,
+    packing,
+    quality_rules,
+    repeated_passages,
+    secrets,
+    toxicity,
+    vector_search,
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -90,3 +101,8 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class of near duplicates of every document, with its number of links and copies."""
     return near_duplicates.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where credentials lie in the documents, after the forest has removed false positives."""
+    return secrets.scan(table(spark, data_dir, "documents")).drop("text_hash")

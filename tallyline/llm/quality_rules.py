@@ -198,4 +198,5 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     labelled = docs.select("doc_id", "text").join(labels.where(F.col("quality").isNotNull()).select("doc_id").distinct(), "doc_id", "left_semi")
     rules = learn_rules(with_bad_label(with_statistics(labelled), labels))
     judged = with_verdict(with_statistics(docs.select(F.struct("*").alias("_row"), "text")), rules)
-    return judged.where("kept").select("_row.*")
+    # A filter on a generated column stays above the counts; a plain one would be merged with them and repeat their work.
+    return judged.select("_row", F.explode(F.array("kept")).alias("_keep")).where("_keep").select("_row.*")
