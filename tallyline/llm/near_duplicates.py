@@ -99,24 +99,26 @@ def similar_pairs(
 def components(edges: DataFrame) -> DataFrame:
     """(v, c): every vertex of ``edges`` (a, b) with the smallest vertex it is connected to.
 
-    Each round joins vertices to the neighbour that comes first in a random order and contracts the graph, which
-    shrinks it by a constant factor whatever its shape.  Tables between rounds are checkpointed.
+    Each round joins vertices to their first neighbour and contracts the graph.  Neighbours are ordered by number,
+    which settles stars around a small vertex at once, and in every other round at random, which shrinks any graph by
+    a constant factor.  Tables between rounds are checkpointed.
     """
     edges = edges.select("a", "b").where("a != b").distinct().checkpoint()
-    found, level = None, 0
-    while found is None or not edges.isEmpty():
-        order = lambda c, level=level: F.struct(F.xxhash64(F.lit(level), c).alias("h"), F.col(c).alias("v"))
+    steps: list[DataFrame] = []
+    while not steps or not edges.isEmpty():
+        salt = F.lit(len(steps))
+        order = lambda c, salt=salt, random=len(steps) % 2: F.struct((F.xxhash64(salt, c) if random else F.col(c)).alias("h"), F.col(c).alias("v"))
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         step = both.groupBy("a").agg(F.min(order("b")).alias("n")).select(F.col("a").alias("v"), F.least("n", order("a")).v.alias("c")).checkpoint()
-        if found is None:
-            found = step
-        else:
-            found = found.join(step.toDF("_v", "_c"), F.col("c") == F.col("_v"), "left").select("v", F.coalesce("_c", "c").alias("c")).checkpoint()
+        steps.append(step)
         edges = (
             edges.join(step.toDF("a", "ca"), "a").join(step.toDF("b", "cb"), "b").where("ca != cb")
             .select(F.least("ca", "cb").alias("a"), F.greatest("ca", "cb").alias("b")).distinct().checkpoint()
         )
-        level += 1
+    found = steps[0]
+    for step in steps[1:]:
+        found = found.join(step.toDF("_v", "_c"), F.col("c") == F.col("_v"), "left").select("v", F.coalesce("_c", "c").alias("c"))
+    found = found.checkpoint()
     smallest = found.groupBy("c").agg(F.min("v").alias("least"))
     return found.join(smallest, "c").select("v", F.col("least").alias("c"))
 
@@ -149,7 +151,8 @@ def _linked(table: pa.Table, threshold: float, needed: list[int]) -> pa.Table:
             np.add.at(links, x, 1)
             np.add.at(links, y, 1)
             for v, w in zip(x.tolist(), y.tolist(), strict=True):
-                root[top(v)] = top(w)
+                v, w = sorted((top(v), top(w)), key=ids.__getitem__)
+                root[w] = v
     some = np.flatnonzero(links)
     return pa.Table.from_arrays([pa.array(ids[some]), pa.array(links[some]), pa.array(ids[[top(v) for v in some.tolist()]].astype(np.int64))], ["doc_id", "links", "root"])
 
