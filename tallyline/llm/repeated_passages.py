@@ -165,16 +165,21 @@ def remove_repeats(docs: DataFrame, filter_bits: int = 27, with_text: bool = Tru
             out, begins = spaced(words)
             out = out.tobytes()
             runs = [out[a:b] for a, b in zip(begins[windows[first]].tolist(), (begins[windows[last] + WINDOW] - 1).tolist(), strict=True)]
-            doc = np.array(batch.column("doc_id"))[text[first]]
+            # Of the same strings in a batch only the first place travels, so common passages stay small.
+            places: dict[bytes, tuple[int, int, int]] = {}
+            doc = np.array(batch.column("doc_id"))[text[first]].tolist()
+            bucket = (keys[first] % np.uint64(buckets)).tolist()
+            for run, *place in zip(runs, doc, (windows[first] - words.bounds[text[first]]).tolist(), bucket, strict=True):
+                if run not in places or tuple(place) < places[run]:
+                    places[run] = tuple(place)
+            columns = list(zip(*places.values(), strict=True)) or [[], [], []]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[first].view(np.int64)), pa.array(runs, pa.binary()).cast(pa.string()), pa.array(doc), pa.array(windows[first] - words.bounds[text[first]])],
-                ["key", "run", "doc_id", "first"],
+                [pa.array(list(places), pa.binary()).cast(pa.string()), *[pa.array(c, pa.int64()) for c in columns]], ["run", "doc_id", "first", "bucket"]
             )
 
     buckets = 1 + places // BUCKET_RUNS
-    runs = docs.mapInArrow(pack, "key long, run string, doc_id long, first long")
-    distinct = runs.groupBy("run", F.pmod("key", F.lit(buckets)).alias("bucket")).agg(F.min(F.struct("doc_id", "first")).alias("at"))
-    firsts = distinct.select("bucket", "run", "at.*").groupBy("bucket").applyInArrow(_first_places, "doc_id long, place long, n long")
+    runs = docs.mapInArrow(pack, "run string, doc_id long, first long, bucket long")
+    firsts = runs.groupBy("bucket").applyInArrow(_first_places, "doc_id long, place long, n long")
     kept = firsts.groupBy("doc_id").agg(F.collect_list("place").alias("places"), F.collect_list("n").alias("lengths"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
