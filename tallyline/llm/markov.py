@@ -61,8 +61,10 @@ def read_symbols(texts: pa.Array, frequent: Table):
     place = np.arange(len(flat)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     rank = np.empty(len(order), np.int64)
     rank[order] = np.arange(len(order))
-    by_place = np.lexsort((np.repeat(rank, lengths), place))
-    return words, of_word, Symbols(order, np.bincount(place), flat[by_place])
+    widths = np.bincount(place)
+    symbols = np.empty_like(flat)
+    symbols[(np.cumsum(widths) - widths)[place] + np.repeat(rank, lengths)] = flat
+    return words, of_word, Symbols(order, widths, symbols)
 
 
 def forward(model: Model, s: Symbols, keep: bool = False):
