@@ -28,7 +28,7 @@ from tallyline.functions.text import java_trim, whitespace_tokens
 from tallyline.operators.ordering import number_rows
 
 LINE_BLOCK = 1 << 20  # lines numbered per block: larger files are split across tasks
-NON_NEGATIVE_INT = r"^[0-9]{1,9}$"
+NON_NEGATIVE_INT = r"^[0-9]+$"
 
 
 def significant_lines(lines: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def significant_lines(lines: DataFrame) -> DataFrame:
 
 
 def _parse_count(token: Column) -> Column:
-    return F.when(token.rlike(NON_NEGATIVE_INT), token.cast("int"))
+    return F.when(token.rlike(NON_NEGATIVE_INT), token.try_cast("int"))
 
 
 def numbered_tokens(lines: DataFrame, materialize: bool = True) -> DataFrame:

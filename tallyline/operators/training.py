@@ -213,7 +213,7 @@ def learning_curve(examples: DataFrame, keys: Sequence[str], epochs: int = 1000,
         rows = []
 
         def report(epoch: int, _mistakes: int) -> None:
-            if epoch % every:
+            if epoch % every and epoch != epochs:
                 return
             for s, (x, y) in splits.items():
                 pred = (margins(x, model.weights, model.t) >= 0).astype(int)
@@ -256,7 +256,7 @@ def train_mixed(examples: DataFrame, n_features: int, shards: int = 4, epochs: i
     sharded = (examples.select("ord", "y", "features")
                .withColumn("shard", F.pmod(F.col("ord"), F.lit(shards)).cast("int"))
                .withColumn("pos", F.floor(F.col("ord") / shards).cast("bigint"))
-               .repartition(shards, "shard")
+               .repartitionById(shards, "shard")
                .persist(storage))
     w = [0.0] * n_features
     t = 0.0

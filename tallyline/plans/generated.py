@@ -36,7 +36,7 @@ def _md5_draw_sql(seed: int, m: int) -> str:
 
 RANDOM_WORD_DRAWS_SQL = f"""
 WITH ids AS (SELECT DISTINCT doc_id AS id FROM documents)
-SELECT id, ['nathan', 'mike', 'jackson', 'golda', 'bertels'][{_md5_draw_sql(42, 5)} + 1] AS word FROM ids
+SELECT id, {list(gen.DEFAULT_VOCABULARY)}[{_md5_draw_sql(42, 5)} + 1] AS word FROM ids
 """
 
 
@@ -58,7 +58,7 @@ def generated_word_batch_counts(spark: SparkSession, data_dir: str, seed: int =
 
 GENERATED_WORD_BATCH_COUNTS_SQL = f"""
 WITH ids AS (SELECT DISTINCT doc_id AS id FROM documents)
-SELECT id // 400000 AS batch_id, ['nathan', 'mike', 'jackson', 'golda', 'bertels'][{_md5_draw_sql(42, 5)} + 1] AS word,
+SELECT id // 400000 AS batch_id, {list(gen.DEFAULT_VOCABULARY)}[{_md5_draw_sql(42, 5)} + 1] AS word,
        count(*) AS count
 FROM ids GROUP BY ALL
 """

@@ -129,7 +129,7 @@ def score_requests_model_fit(spark: SparkSession, data_dir: str, cutoff: str = F
     The learned weights and threshold are stored as a model row.
     """
     examples, _, spec = score_request_records(spark, data_dir, extra=["timestamp"])
-    cut = F.to_timestamp(F.lit(cutoff))
+    cut = F.to_timestamp(F.lit(f"{cutoff} UTC"))
     early = examples.filter(F.col("timestamp") < cut)
     weights, threshold = tr.fit_linear_threshold(early, spec.size)
     model = spark.createDataFrame([(SPEC_NAME_FIT, weights, threshold)],

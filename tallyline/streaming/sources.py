@@ -14,6 +14,9 @@ from tallyline.sources.messages import MESSAGE_ID, parse_topic_list
 MESSAGE_SCHEMA = ("key binary, value binary, topic string, partition int, offset bigint, "
                   "timestamp timestamp, timestampType int")
 
+# Files count however old they are: by default a stream skips files a week older than the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -22,7 +25,7 @@ def table_stream(spark: SparkSession, folder: str, name: str, schema: str,
     Files present at start are read as well as files that land later; with
     ``max_files_per_trigger`` each batch takes at most that many files.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
+    reader = spark.readStream.schema(schema).options(**ANY_FILE_AGE).option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
@@ -30,7 +33,7 @@ def table_stream(spark: SparkSession, folder: str, name: str, schema: str,
 
 def export_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream a folder of message-export Parquet files (Kafka-shaped rows)."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**ANY_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
@@ -71,27 +74,21 @@ def kafka_range(spark: SparkSession, brokers: str, topic: str, partition: int, s
     return spark.read.format("kafka").options(**kafka_range_options(brokers, topic, partition, start, end)).load()
 
 
-def distinct_stream_messages(messages: DataFrame, dedupe_delay: str | None = None) -> DataFrame:
+def distinct_stream_messages(messages: DataFrame) -> DataFrame:
     """Drop repeated copies of a message id from a message stream.
 
-    Without ``dedupe_delay`` every id seen is kept in state, which is exact
-    whatever the order of arrival.  With a delay (for example ``"3 hours"``)
-    the state only spans that much event time, which bounds it, and copies
-    further apart than the delay, or messages later than it, are not
-    recognised.
+    Every id seen is kept in state, which is exact whatever the order of arrival.
     """
-    if dedupe_delay is None:
-        return messages.dropDuplicates(MESSAGE_ID)
-    return messages.withWatermark("timestamp", dedupe_delay).dropDuplicatesWithinWatermark(MESSAGE_ID)
+    return messages.dropDuplicates(MESSAGE_ID)
 
 
 def stream_lines(messages: DataFrame, topics: Iterable[str] | None = ("text-lines",),
-                 dedupe_delay: str | None = None, keep: Iterable[str] = ()) -> DataFrame:
+                 keep: Iterable[str] = ()) -> DataFrame:
     """Distinct messages of ``topics`` with non-null values, decoded as ``line``; the key dropped."""
     src = messages
     if topics is not None:
         src = src.filter(F.col("topic").isin(list(topics)))
-    src = distinct_stream_messages(src.filter(F.col("value").isNotNull()), dedupe_delay)
+    src = distinct_stream_messages(src.filter(F.col("value").isNotNull()))
     return src.select(*MESSAGE_ID, *keep, decode_utf8(F.col("value")).alias("line"))
 
 
@@ -100,7 +97,7 @@ def text_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
 
     Lines end at ``\\n`` only, so a carriage return before it stays part of the line.
     """
-    reader = spark.readStream.option("lineSep", "\n")
+    reader = spark.readStream.options(**ANY_FILE_AGE).option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.text(folder).select(
