@@ -22,7 +22,7 @@ from tallyline.llm.hashing import Words, hash_words, mix, powers, slices
 WINDOW = 20
 GROUP = 8
 COMMON = 4096
-BUCKET_RUNS = 1 << 17
+BUCKET_RUNS = 1 << 15
 _BASES = (0xA24BAED4963EE407, 0x9FB21C651E98DF25)
 NO_ID = 2**63 - 1
 
@@ -84,11 +84,12 @@ def repeat_filter(texts: DataFrame, bits: int) -> tuple[Filter, int]:
             _, least, place = minimisers(hash_words(batch.column("text")))
             new = np.ones(len(place), bool)
             new[1:] = place[1:] != place[:-1]
-            slot, n = np.unique((least[new] >> np.uint64(64 - bits)).astype(np.int64), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(n)], ["slot", "n"])
+            key, n = np.unique(least[new], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
 
     def pack(table: pa.Table) -> pa.Table:
-        slot, n = table.column("slot").to_numpy() % (1 << chunk), table.column("n").to_numpy()
+        key, n = table.column("key").to_numpy().view(np.uint64), table.column("n").to_numpy()
+        slot = (key >> np.uint64(64 - bits)).astype(np.int64) % (1 << chunk)
         maps = []
         for chosen in (slot, slot[n >= COMMON]):
             flags = np.zeros(1 << chunk, bool)
@@ -96,8 +97,8 @@ def repeat_filter(texts: DataFrame, bits: int) -> tuple[Filter, int]:
             maps.append(pa.array([np.packbits(flags, bitorder="little").tobytes() if len(chosen) else b""], pa.binary()))
         return pa.Table.from_arrays([pa.array([table.column("chunk")[0].as_py()]), *maps, pa.array([int(n.sum())])], ["chunk", "repeated", "common", "places"])
 
-    counts = texts.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1")
-    packed = counts.withColumn("chunk", F.shiftright("slot", chunk)).groupBy("chunk").applyInArrow(pack, "chunk long, repeated binary, common binary, places long")
+    counts = texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where("n > 1")
+    packed = counts.withColumn("chunk", F.shiftrightunsigned("key", 64 - bits + chunk)).groupBy("chunk").applyInArrow(pack, "chunk long, repeated binary, common binary, places long")
     repeated, common, places = np.zeros(1 << (bits - 3), np.uint8), np.zeros(1 << (bits - 3), np.uint8), 0
     for r in packed.collect():
         at = slice(r.chunk << (chunk - 3), (r.chunk + 1) << (chunk - 3))
