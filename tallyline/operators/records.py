@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.text import whitespace_tokens
@@ -39,10 +39,32 @@ def parse_records(lines: DataFrame, spec: Spec, line_col: str = "line",
         F.get("tokens", 0).alias("name"),
         F.get("tokens", 1).alias("label"),
         encode_label(F.get("tokens", 1), spec).alias("y"),
-        encode_features(F.slice("tokens", 3, spec.size), spec).alias("features"),
+        encode_features(F.col("tokens"), spec, start=2).alias("features"),
     )
     malformed = (tok.filter(F.col("n_tokens") < need)
                  .drop("tokens")
-                 .withColumn("reason", F.concat(F.lit("has "), F.col("n_tokens").cast("string"),
-                                                F.lit(f" tokens, needs {need}"))))
+                 .withColumn("reason", _too_few(need)))
     return examples, malformed
+
+
+def _too_few(need: int) -> Column:
+    return F.concat(F.lit("has "), F.col("n_tokens").cast("string"), F.lit(f" tokens, needs {need}"))
+
+
+def tag_records(lines: DataFrame, spec: Spec, line_col: str = "line") -> DataFrame:
+    """Every record in one pass: coded if well-formed, else with the reason why it is not.
+
+    Keeps the input columns but for the line and adds ``name, label, y, features`` (null for malformed records),
+    ``n_tokens`` and ``reason`` (null for well-formed ones).  A null line has neither codes nor a reason.
+    """
+    need = spec.size + 2
+    good = F.col("n_tokens") >= need
+    return tokenize_records(lines, line_col).select(
+        *[c for c in lines.columns if c != line_col],
+        F.when(good, F.get("tokens", 0)).alias("name"),
+        F.when(good, F.get("tokens", 1)).alias("label"),
+        F.when(good, encode_label(F.get("tokens", 1), spec)).alias("y"),
+        F.when(good, encode_features(F.col("tokens"), spec, start=2)).alias("features"),
+        "n_tokens",
+        F.when(~good, _too_few(need)).alias("reason"),
+    )

@@ -54,9 +54,9 @@ def code(value: Column, first: str | Column, second: str | Column) -> Column:
     return F.when(value == first, 0).when(value == second, 1).otherwise(-1)
 
 
-def encode_features(values: Column, spec: Spec) -> Column:
-    """``array<int>`` of codes for the first ``F`` tokens of ``values``."""
-    return F.array(*[code(F.get(values, i), f.first, f.second) for i, f in enumerate(spec.features)])
+def encode_features(values: Column, spec: Spec, start: int = 0) -> Column:
+    """``array<int>`` of codes for the ``F`` tokens of ``values`` that begin at ``start``."""
+    return F.array(*[code(F.get(values, start + i), f.first, f.second) for i, f in enumerate(spec.features)])
 
 
 def encode_label(label: Column, spec: Spec) -> Column:

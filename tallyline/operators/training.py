@@ -167,6 +167,34 @@ def train_by_key(examples: DataFrame, keys: Sequence[str], n_features: int | Non
     return examples.select(*keys, *order, "y", "features").groupBy(*keys).applyInPandas(fit, schema)
 
 
+def continue_by_key(models: DataFrame, examples: DataFrame, keys: Sequence[str], alpha: float = ALPHA,
+                    order: Sequence[str] = ("ord",), max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+    """One more online pass for stored models: ``*keys, weights, threshold, mistakes``.
+
+    ``models`` holds ``*keys, weights, threshold``, one row per key.  The
+    examples of a key are visited once in ``order``, the first one first.  A
+    model without examples comes back unchanged; examples without a model are
+    left out.
+    """
+    keys, order = list(keys), list(order)
+    models = models.select(*keys, "weights", "threshold")
+
+    def fit(stored: pd.DataFrame, pdf: pd.DataFrame) -> pd.DataFrame:
+        _check_group(pdf, max_group_rows)
+        out = stored.assign(mistakes=0)
+        if len(stored) and len(pdf):
+            weights, threshold = stored["weights"].iloc[0], stored["threshold"].iloc[0]
+            pdf = _group_rows(pdf, order)
+            model = OnlinePerceptron(feature_matrix(pdf["features"], len(weights)), pdf["y"].to_numpy(), weights, threshold, alpha)
+            mistakes = model.run_pass(0)
+            out = stored.assign(weights=[model.weights], threshold=model.t, mistakes=mistakes)
+        return out
+
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in models.schema.fields) + ", mistakes bigint"
+    labelled = examples.select(*keys, *order, "y", "features")
+    return models.groupBy(*keys).cogroup(labelled.groupBy(*keys)).applyInPandas(fit, schema)
+
+
 def mistakes_by_epoch(examples: DataFrame, keys: Sequence[str], epochs: int = 1000,
                       alpha: float = ALPHA, order: Sequence[str] = ("ord",),
                       max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:

@@ -64,6 +64,21 @@ def updated_words(counts: DataFrame, batch_col: str = "batch_id") -> DataFrame:
     return counts.groupBy(batch_col).agg(F.count(F.lit(1)).alias("n"))
 
 
+def total_history(counts: DataFrame, batch_col: str = "batch_id") -> DataFrame:
+    """``word, total, first_batch_id, last_batch_id``: every total a word had, and the batches for which it held.
+
+    ``counts`` holds ``batch_id, word, count``.  A total holds until the batch before the word's next one, the latest
+    until the last batch of all.  The history says what full snapshots after every batch would, in one row per change.
+    """
+    w = Window.partitionBy("word").orderBy(batch_col)
+    changes = running_totals(counts, batch_col).withColumn("_next", F.lead(batch_col).over(w))
+    # One row per batch interval, so the unpartitioned window stays small.
+    batches = counts.select(F.col(batch_col).alias("_next")).distinct().withColumn("_before", F.lag("_next").over(Window.orderBy("_next")))
+    latest = counts.agg(F.max(batch_col)).scalar()
+    return changes.join(batches, "_next", "left").select(
+        "word", "total", F.col(batch_col).alias("first_batch_id"), F.coalesce("_before", latest).alias("last_batch_id"))
+
+
 def snapshots(counts: DataFrame, batch_col: str = "batch_id") -> DataFrame:
     """After each batch that has tokens, every word seen so far with its total.
 

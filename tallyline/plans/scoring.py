@@ -91,6 +91,20 @@ def model_accuracy_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         "model_id", "feed", "correct", "total", "accuracy")
 
 
+def champion_model_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each UTC day after the first, the model that was best on all earlier days, and how it does on that day.
+
+    Records are reduced to one row per day and model before any comparison.
+    """
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.expr("int(unix_micros(timestamp) div 86400000000)"))
+    scored = _scored_by_models(spark, data_dir, keep=["timestamp"], extra=["timestamp"]).withColumn("day", day)
+    daily = pc.evaluate(scored, by=["model_id", "day"])
+    earlier = Window.partitionBy("model_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    known = daily.withColumn("before", F.sum("correct").over(earlier)).where("before is not null")
+    best = F.max_by(F.struct("model_id", "correct", "total", "accuracy"), F.struct(F.col("before"), -F.col("model_id")))
+    return known.groupBy("day").agg(best.alias("best"), F.max("correct").alias("best_correct")).select("day", "best.*", "best_correct")
+
+
 def misclassification_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight and threshold change one update would make, per model and wrong record."""
     return pc.corrections(_scored_by_models(spark, data_dir)).select(
@@ -230,7 +244,7 @@ BUILT_IN_MARGIN_SQL = _unrolled("features", [f"({w})::DOUBLE" for w in pc.BUILT_
                                  f"({pc.BUILT_IN_THRESHOLD})::DOUBLE")
 _MODEL_MARGIN_SQL = _unrolled("r.features", [f"mo.weights[{i + 1}]" for i in range(20)], "mo.threshold")
 
-_RECORDS_SQL = f"""
+REQUEST_RECORDS_SQL = f"""
 WITH spec AS (
   SELECT list(first ORDER BY pos) FILTER (WHERE pos < 20) AS firsts,
          list(second ORDER BY pos) FILTER (WHERE pos < 20) AS seconds,
@@ -255,57 +269,68 @@ scored AS (
 builtin AS (SELECT *, {BUILT_IN_MARGIN_SQL} AS margin FROM records)
 """
 
-PARSE_SCORE_RECORDS_SQL = _RECORDS_SQL + """
+PARSE_SCORE_RECORDS_SQL = REQUEST_RECORDS_SQL + """
 SELECT topic, partition, "offset", name, label, y, features FROM records
 """
 
-TOPIC_RECORD_SCORING_SQL = _RECORDS_SQL + """
+TOPIC_RECORD_SCORING_SQL = REQUEST_RECORDS_SQL + """
 SELECT topic, partition, "offset", name, label, margin, CASE WHEN margin >= 0 THEN 1 ELSE 0 END AS prediction
 FROM builtin
 """
 
-BUILT_IN_MODEL_ACCURACY_SQL = _RECORDS_SQL + """
+BUILT_IN_MODEL_ACCURACY_SQL = REQUEST_RECORDS_SQL + """
 SELECT count(*) FILTER (WHERE y = p) AS correct, count(*) FILTER (WHERE y <> p) AS wrong, count(*) AS total,
        CASE WHEN count(*) = 0 THEN NULL ELSE (count(*) FILTER (WHERE y = p)) * 100.0::DOUBLE / count(*) END AS accuracy
 FROM (SELECT y, CASE WHEN margin >= 0 THEN 1 ELSE 0 END AS p FROM builtin)
 """
 
-SCORE_RECORDS_ALL_MODELS_SQL = _RECORDS_SQL + """
+SCORE_RECORDS_ALL_MODELS_SQL = REQUEST_RECORDS_SQL + """
 SELECT model_id, topic, partition, "offset", margin, CASE WHEN margin >= 0 THEN 1 ELSE 0 END AS prediction
 FROM scored
 """
 
-EVALUATE_MODELS_ON_RECORDS_SQL = _RECORDS_SQL + """
+EVALUATE_MODELS_ON_RECORDS_SQL = REQUEST_RECORDS_SQL + """
 SELECT model_id, count(*) FILTER (WHERE y = p) AS correct, count(*) FILTER (WHERE y <> p) AS wrong,
        count(*) AS total, (count(*) FILTER (WHERE y = p)) * 100.0::DOUBLE / count(*) AS accuracy
 FROM (SELECT model_id, y, CASE WHEN margin >= 0 THEN 1 ELSE 0 END AS p FROM scored) GROUP BY model_id
 """
 
-CONFUSION_MATRIX_PER_MODEL_SQL = _RECORDS_SQL + """
+CONFUSION_MATRIX_PER_MODEL_SQL = REQUEST_RECORDS_SQL + """
 SELECT model_id, y, CASE WHEN margin >= 0 THEN 1 ELSE 0 END AS prediction, count(*) AS n
 FROM scored GROUP BY ALL
 """
 
-MODEL_ACCURACY_BY_FEED_SQL = _RECORDS_SQL + """
+MODEL_ACCURACY_BY_FEED_SQL = REQUEST_RECORDS_SQL + """
 SELECT model_id, CASE WHEN key IS NULL THEN NULL ELSE coalesce(try(decode(key)), chr(65533) || try(decode(key[2:]))) END AS feed,
        count(*) FILTER (WHERE y = p) AS correct, count(*) AS total,
        (count(*) FILTER (WHERE y = p)) * 100.0::DOUBLE / count(*) AS accuracy
 FROM (SELECT model_id, key, y, CASE WHEN margin >= 0 THEN 1 ELSE 0 END AS p FROM scored) GROUP BY ALL
 """
 
-MISCLASSIFICATION_CORRECTIONS_SQL = _RECORDS_SQL + """
+CHAMPION_MODEL_PER_DAY_SQL = REQUEST_RECORDS_SQL + """,
+daily AS (SELECT model_id, make_timestamp(epoch_us(timestamp))::DATE AS day, count(*) AS total,
+                 count(*) FILTER (WHERE y = CASE WHEN margin >= 0 THEN 1 ELSE 0 END) AS correct
+          FROM scored GROUP BY ALL),
+ranked AS (SELECT d.day, d.model_id, d.correct, d.total, max(d.correct) OVER (PARTITION BY d.day) AS best_correct,
+                  row_number() OVER (PARTITION BY d.day ORDER BY (SELECT sum(e.correct) FROM daily e
+                                     WHERE e.model_id = d.model_id AND e.day < d.day) DESC, d.model_id) AS place
+           FROM daily d WHERE d.day > (SELECT min(day) FROM daily))
+SELECT day, model_id, correct, total, correct * 100.0::DOUBLE / total AS accuracy, best_correct FROM ranked WHERE place = 1
+"""
+
+MISCLASSIFICATION_CORRECTIONS_SQL = REQUEST_RECORDS_SQL + """
 SELECT model_id, topic, partition, "offset", d,
        list_transform(features, lambda x: (0.1::DOUBLE * d) * x) AS delta_weights, (0.1::DOUBLE * d) * -1 AS delta_threshold
 FROM (SELECT *, y - CASE WHEN margin >= 0 THEN 1 ELSE 0 END AS d FROM scored) WHERE d <> 0
 """
 
-LATEST_PREDICTION_PER_VECTOR_SQL = _RECORDS_SQL + """
+LATEST_PREDICTION_PER_VECTOR_SQL = REQUEST_RECORDS_SQL + """
 SELECT features, max(CASE WHEN margin >= 0 THEN 1 ELSE 0 END) AS prediction, count(*) AS n_records,
        arg_max(name, (timestamp, partition, "offset")) AS last_name
 FROM builtin GROUP BY features
 """
 
-PREDICTION_COUNTS_PER_BATCH_SQL = _RECORDS_SQL + """,
+PREDICTION_COUNTS_PER_BATCH_SQL = REQUEST_RECORDS_SQL + """,
 b AS (SELECT epoch_us(timestamp) // 60000000 AS batch_id, count(*) AS n,
              count(*) FILTER (WHERE margin >= 0) AS n_positive, count(DISTINCT features) AS distinct_vectors
       FROM builtin GROUP BY 1)
@@ -315,7 +340,7 @@ SELECT batch_id, n, n_positive, distinct_vectors,
 FROM b
 """
 
-FEATURE_CODE_FREQUENCIES_SQL = _RECORDS_SQL + """,
+FEATURE_CODE_FREQUENCIES_SQL = REQUEST_RECORDS_SQL + """,
 codes AS (SELECT unnest(range(0, 20)) AS pos, unnest(features) AS code FROM records)
 SELECT c.pos::INTEGER AS pos, f.feature, count(*) FILTER (WHERE code = 0) AS n_first,
        count(*) FILTER (WHERE code = 1) AS n_second, count(*) FILTER (WHERE code = -1) AS n_unknown

@@ -64,6 +64,37 @@ def perceptron_training_run(spark: SparkSession, data_dir: str, epochs: int = EP
     return curve.drop("weights", "threshold")
 
 
+def best_model_by_tune_set(spark: SparkSession, data_dir: str, epochs: int = EPOCHS, every: int = 50) -> DataFrame:
+    """Per usable family, the model of the epoch that does best on the tune file, next to the last one on the test file.
+
+    Among equals the earliest epoch counts.  The chosen models are stored as a table.
+    """
+    curve = tr.learning_curve(family_examples(spark, data_dir), ["family"], epochs=epochs, every=every)
+    of = lambda split, value: F.coalesce(F.max(F.when(F.col("split") == split, F.col(value))), F.lit(0))
+    by_epoch = curve.groupBy("family", "epoch").agg(
+        F.first("weights").alias("weights"), F.first("threshold").alias("threshold"),
+        of("tune", "correct").alias("tune_correct"), of("test", "correct").alias("test_correct"), of("test", "total").alias("test_total"))
+    best = F.max_by(F.struct("epoch", "weights", "threshold", "tune_correct", "test_correct"), F.struct(F.col("tune_correct"), -F.col("epoch")))
+    chosen = by_epoch.groupBy("family").agg(
+        best.alias("best"), F.max_by("test_correct", "epoch").alias("last_test_correct"), F.max("test_total").alias("test_total"))
+    path = write_table(chosen.select("family", "best.*", "last_test_correct", "test_total"), work_dir(spark, "tuned_family_models"))
+    return spark.read.parquet(path)
+
+
+def update_family_models(spark: SparkSession, data_dir: str, epochs: int = EPOCHS) -> DataFrame:
+    """Train each family's stored model on over its tune file, and compare test results before and after."""
+    examples = family_examples(spark, data_dir).checkpoint()
+    old = spark.read.parquet(write_table(family_models(spark, data_dir, epochs, examples), work_dir(spark, "family_models")))
+    updated = tr.continue_by_key(old, examples.filter(F.col("split") == "tune"), ["family"])
+    new = spark.read.parquet(write_table(updated, work_dir(spark, "updated_family_models")))
+    both = new.join(old.select("family", F.col("weights").alias("old_weights"), F.col("threshold").alias("old_threshold")), "family")
+    right = lambda w, t: F.count_if(pc.predict(pc.margin_arrays(F.col("features"), F.col(w), F.col(t))) == F.col("y"))
+    tested = examples.filter(F.col("split") == "test").join(both, "family").groupBy("family").agg(
+        right("old_weights", "old_threshold").alias("correct_before"), right("weights", "threshold").alias("correct_after"),
+        F.count(F.lit(1)).alias("total"))
+    return new.join(tested, "family", "left").fillna(0, ["correct_before", "correct_after", "total"])
+
+
 def score_family_test_sets(spark: SparkSession, data_dir: str, epochs: int = EPOCHS) -> DataFrame:
     """Each usable family's test examples scored with the model trained on its train file."""
     examples = family_examples(spark, data_dir)

@@ -210,6 +210,20 @@ FROM b JOIN firsts f ON f.first_b <= b.batch_id
 """
 
 
+def word_total_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every total that a word had in the running count, with the first and last one-minute batch for which it held."""
+    return wc.total_history(wc.batch_counts(topic_minute_lines(spark, data_dir)).checkpoint())
+
+
+WORD_TOTAL_HISTORY_SQL = MINUTE_COUNTS_SQL + """,
+b AS (SELECT batch_id, lag(batch_id) OVER (ORDER BY batch_id) AS before FROM (SELECT DISTINCT batch_id FROM counts)),
+t AS (SELECT word, batch_id, sum(count) OVER w AS total, lead(batch_id) OVER w AS next_id
+      FROM counts WINDOW w AS (PARTITION BY word ORDER BY batch_id))
+SELECT t.word, t.total, t.batch_id AS first_batch_id, coalesce(b.before, (SELECT max(batch_id) FROM b)) AS last_batch_id
+FROM t LEFT JOIN b ON t.next_id = b.batch_id
+"""
+
+
 def topic_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final totals of every word over the whole text topic (``word, total``)."""
     return wc.count_words(topic_lines(spark, data_dir)).withColumnRenamed("count", "total")
