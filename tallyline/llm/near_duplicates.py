@@ -25,6 +25,7 @@ BANDS, ROWS = 32, 6
 HASHES = BANDS * ROWS
 STEP = 32
 BLOCK = 256
+SALTS = 64
 _BASE = 0xA24BAED4963EE407
 _random = np.random.Generator(np.random.PCG64(5))
 _MASKS = _random.integers(0, 2**32, HASHES, np.uint32)
@@ -193,12 +194,15 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, tolerance: float =
     shared = bands.groupBy("band").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a != last").select("band", "a")
     areas = components(bands.join(shared, "band").select("a", F.col("doc_id").alias("b"))).toDF("doc_id", "area").checkpoint()
 
-    sizes = areas.groupBy("area").agg(F.count("*").alias("size"))
+    # Only large neighbourhoods are cut; their number of blocks is repeated by salt, so that no task reads a whole one.
+    salts = areas.groupBy("area").agg(F.count("*").alias("size")).where(F.col("size") > 2 * BLOCK).select(
+        "area", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
+    )
     groups = max(1, areas.count() // BLOCK)
-    blocks = F.when(F.col("size") <= 2 * BLOCK, 1).otherwise(F.ceil(F.col("size") / BLOCK)).cast("int")
     placed = (
-        areas.join(sizes, "area").join(texts.select("doc_id", "signature"), "doc_id")
-        .withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+        areas.withColumn("salt", F.pmod(F.hash("doc_id"), F.lit(SALTS))).join(salts, ["area", "salt"], "left")
+        .withColumn("blocks", F.coalesce("blocks", F.lit(1))).join(texts.select("doc_id", "signature"), "doc_id")
+        .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
         .join(docs, "doc_id")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")})
