@@ -1,7 +1,8 @@
-"""Find credentials in texts: a wide pattern proposes strings, and a random forest removes the false ones.
+"""Find credentials in texts: wide patterns propose strings, and a random forest removes the false ones.
 
-The forest judges a string by its length, its character transitions, how much of it the corpus's own words cover, the
-path of the document, and the words beside it.  It learns from labelled findings.
+Proposed are long runs of key characters, and every value that a text assigns to a credential's name.  The forest
+judges a string by its length, its character transitions, how much of it the corpus's own words cover, whether and how
+it is assigned, the path of the document, and the words beside it.  It learns from labelled findings.
 """
 
 from __future__ import annotations
@@ -25,6 +26,13 @@ NEIGHBOURS = 32
 # Public formats of keys, and names that credentials are assigned to.
 KEY_FORMATS = r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abprs]-|^AIza[A-Za-z0-9_-]{35}$|^sk_live_"
 CREDENTIAL_NAMES = ("password", "passwd", "pwd", "secret", "token", "apikey", "key", "credential")
+# A name (alone, or the end of PGPASSWORD or apiKey, but not of monkey), perhaps a type, and a value: quoted, or up to a space.
+ASSIGNED = re.compile(
+    rf"(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z])|(?!(?i:key)))((?i:{'|'.join(CREDENTIAL_NAMES)}))s?[\"'`\]]*[ \t]*(?::[ \t]*[A-Za-z_.\[\]|]+[ \t]*=|[:=]+>?)[ \t]*"
+    r"""(?:(["'`])((?:\\.|(?!\2)[^\\\n])+)\2|["'`]*(\S*[^\s,;"'`]))"""
+)
+# Values that stand for something else: constants, variables, calls, and marks to be filled in.
+REFERENCE = r"^(?i:none|null|nil|true|false|undefined|str|string|x+|\*+|\.+)$|^[$%<{]|^[A-Za-z_][\w.]*[(\[]"
 MASK = "[secret]"
 
 
@@ -46,21 +54,38 @@ def coverage(value: str, words: frozenset[str]) -> float:
     return covered / max(1, len(value))
 
 
-def features(value: str, before: str, after: str, path: str, words: frozenset[str]) -> list[float]:
-    """What the forest sees of a candidate; ``before`` and ``after`` are the texts beside it."""
+def features(value: str, before: str, after: str, path: str, words: frozenset[str], assigned: int = 0) -> list[float]:
+    """What the forest sees of a candidate, first how it is ``assigned``; ``before`` and ``after`` are the texts beside it."""
     n = len(value)
     beside = [0.0] * NEIGHBOURS
     for word in re.findall("[a-z]+", before.lower())[-2:] + re.findall("[a-z]+", after.lower())[:1]:
         beside[zlib.crc32(word.encode()) % NEIGHBOURS] += 1.0
     shares = [sum(map(test, value)) / n for test in (str.isdigit, str.isupper)]
     path = path.lower()
-    return [float(n), len(TRANSITION.findall(value)) / n, *shares, coverage(value, words), float(path.count("/")), float(any(w in path for w in PATH_WORDS)), *beside]
+    return [float(assigned), float(n), len(TRANSITION.findall(value)) / n, *shares, coverage(value, words), float(path.count("/")), float(any(w in path for w in PATH_WORDS)), *beside]
+
+
+def proposals(text: str) -> dict[tuple[int, int], tuple[str, int]]:
+    """(start, end) of each candidate, with the name it is given to and how: 0 not assigned, 1 bare, 2 quoted.
+
+    A run of key characters inside a longer assigned value is a candidate of its own.
+    """
+    found = {}
+    for m in CANDIDATE.finditer(text):
+        if re.search("[0-9]", m.group()):
+            found[m.span()] = ((re.findall("[A-Za-z]+", text[max(0, m.start() - 32) : m.start()])[-1:] or [""])[0].lower(), 0)
+    lower = text.lower()
+    for m in ASSIGNED.finditer(text) if any(name in lower for name in CREDENTIAL_NAMES) else ():
+        found[m.span(3 if m[2] else 4)] = (m[1].lower(), 2 if m[2] else 1)
+    return found
 
 
 def candidates(docs: DataFrame, words: list[str], path: str = "source") -> DataFrame:
-    """(doc_id, text_hash, start, value, name, features) of every string of 16 or more key characters with a digit.
+    """(doc_id, text_hash, start, value, name, features) of every string that may be a credential.
 
-    ``start`` counts characters from 0; ``name`` is the word just before the string.  Null texts have none.
+    These are runs of 16 or more key characters with a digit, and values of any length assigned to one of
+    ``CREDENTIAL_NAMES``.  ``start`` counts characters from 0; ``name`` is the word just before the string, or the
+    name it is assigned to.  Null texts have none.
     """
     known = docs.sparkSession.sparkContext.broadcast(frozenset(words))
 
@@ -68,13 +93,9 @@ def candidates(docs: DataFrame, words: list[str], path: str = "source") -> DataF
         for batch in slices(batches):
             rows = []
             for doc_id, text_hash, text, where in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text_hash", "text", "path")), strict=True):
-                for m in CANDIDATE.finditer(text or ""):
-                    value, a, b = m.group(), m.start(), m.end()
-                    if not re.search("[0-9]", value):
-                        continue
-                    before = text[max(0, a - 32) : a]
-                    name = re.findall("[A-Za-z]+", before)[-1:] or [""]
-                    rows.append((doc_id, text_hash, a, value, name[0].lower(), features(value, before, text[b : b + 32], where or "", known.value)))
+                for (a, b), (name, assigned) in proposals(text or "").items():
+                    seen = features(text[a:b], text[max(0, a - 32) : a], text[b : b + 32], where or "", known.value, assigned)
+                    rows.append((doc_id, text_hash, a, text[a:b], name, seen))
             kinds = {"doc_id": pa.int64(), "text_hash": pa.int64(), "start": pa.int64(), "value": pa.string(), "name": pa.string(), "features": pa.list_(pa.float64())}
             columns = list(zip(*rows, strict=True)) or [[] for _ in kinds]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values(), strict=True)], list(kinds))
@@ -84,8 +105,19 @@ def candidates(docs: DataFrame, words: list[str], path: str = "source") -> DataF
 
 
 def seed_label() -> Column:
-    """Label of findings that need no reader: a public key format, or a value given to a credential's name, is a secret."""
-    return (F.col("value").rlike(KEY_FORMATS) | F.col("name").isin(*CREDENTIAL_NAMES)).cast("double")
+    """Label of findings that need no reader: a public key format, or a value given to a credential's name, is a secret.
+
+    References and bare words of the corpus, as in "the key: patience", are none.  Other words and phrases given to
+    such a name have no label.
+    """
+    value, assigned, covered = F.col("value"), F.col("features")[0], F.col("features")[5]
+    word = value.rlike(r"^\p{L}+\p{Punct}*$")
+    named = (
+        F.when((assigned > 0) & (value.rlike(REFERENCE) | (word & (assigned == 1) & (covered * F.length("value") >= F.length(F.regexp_replace("value", r"\P{L}", ""))))), 0.0)
+        .when((assigned > 0) & (word | value.rlike(r"\s")), None)
+        .otherwise(1.0)
+    )
+    return F.when(value.rlike(KEY_FORMATS), 1.0).when(F.col("name").isin(*CREDENTIAL_NAMES), named).otherwise(0.0)
 
 
 def train(findings: DataFrame, per_label: int = 5000, trees: int = 20, depth: int = 8) -> RandomForestClassificationModel | None:
@@ -114,7 +146,10 @@ def judged(found: DataFrame, model: RandomForestClassificationModel | None) -> D
 
 
 def scan(docs: DataFrame, path: str = "source") -> DataFrame:
-    """(doc_id, text_hash, start, length, name, probability) of every secret in the texts, without the secret itself."""
+    """(doc_id, text_hash, start, length, name, probability) of every secret in the texts, without the secret itself.
+
+    A secret may lie within a longer one.
+    """
     found = candidates(docs, common_words(docs), path).checkpoint()
     model = train(found.withColumn("label", seed_label()))
     return judged(found, model).where("probability >= 0.5").select("doc_id", "text_hash", "start", F.length("value").alias("length"), "name", "probability")
@@ -130,8 +165,11 @@ def mask(docs: DataFrame, path: str = "source") -> DataFrame:
     pieces = F.aggregate(
         "_spans",
         F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at")),
+        # What overlaps the secret before it shares its mark.
         lambda a, s: F.struct(
-            F.concat(a.done, F.substring(text, (a["at"] + 1).cast("int"), (s.start - a["at"]).cast("int")), F.lit(MASK)).alias("done"), (s.start + s.length).alias("at")
+            F.when(s.start < a["at"], a.done)
+            .otherwise(F.concat(a.done, F.substring(text, (a["at"] + 1).cast("int"), (s.start - a["at"]).cast("int")), F.lit(MASK))).alias("done"),
+            F.greatest(a["at"], s.start + s.length).alias("at"),
         ),
         lambda a: F.concat(a.done, F.substring(text, (a["at"] + 1).cast("int"), F.length(text))),
     )

@@ -136,6 +136,24 @@ def test_secrets_are_masked_and_other_strings_stay(spark):
     assert all(masked[i] == text for i, text, *_ in rows if i % 2 == 0)
 
 
+def test_short_and_unusual_credentials_are_masked(spark):
+    # Made-up credentials and look-alikes.
+    forms = ['password = "{}&3"', "pwd: {}", 'secret = "correct-horse-{}"', 'PGPASSWORD={}', '{{"apiKey": "two words {}"}}']
+    plain = ["the key: patience, they said", "password = None", "a monkey: small", "call 4000000000000{} now"]
+    rows = [(i, f"so {(forms + plain)[i % 9].format(100 + i)} and patience", "en", "a", 0) for i in range(270)]
+    rows += [(900, 'password = "Tr0ub4dor&3"', "en", "a", 0), (901, "pwd: hunter2hunter2", "en", "a", 0), (902, 'secret = "correct-horse-battery-staple"', "en", "a", 0)]
+    masked = {r.doc_id: r.text for r in secrets.mask(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [masked[i] for i in (900, 901, 902)] == [f'password = "{secrets.MASK}"', f"pwd: {secrets.MASK}", f'secret = "{secrets.MASK}"']
+    for i, text, *_ in rows[:270]:
+        assert (masked[i] == text) == (i % 9 >= len(forms)), masked[i]
+
+
+def test_overlapping_secrets_share_a_mark(spark):
+    # A made-up key inside a longer made-up value.
+    rows = [(1, 'a password = "&&ghp_0123456789abcdef0123456789&&" b', "en", "a", 0)]
+    assert secrets.mask(spark.createDataFrame(rows, SCHEMA)).first().text == f'a password = "{secrets.MASK}" b'
+
+
 def test_search_matches_brute_force(spark):
     m = np.random.default_rng(2).integers(-300, 300, (400, 24))
     m[7] = m[3]
