@@ -8,6 +8,8 @@ one length form a bucket, from which batches of equal shape are drawn.
 from __future__ import annotations
 
 import base64
+import json
+import os
 import zlib
 from collections.abc import Callable, Iterator
 from functools import cache
@@ -28,10 +30,22 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 @cache
 def byte_bpe(ranks_path: str) -> Callable[[str], list[int]]:
-    """Encoder of a vocabulary of byte-pair ranks; strings of special tokens are ordinary text."""
+    """Encoder of a vocabulary of byte-pair ranks.
+
+    The tokenizer file beside the ranks (same name, .json) names the added tokens; where a text holds one, it gets that
+    token's id, and the text before and after it is encoded apart.
+    """
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    with open(os.path.splitext(ranks_path)[0] + ".json", encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+
+    def encode(text: str) -> list[int]:
+        # The search for added tokens costs more than a look whether there is any.
+        return encoding.encode(text, allowed_special="all") if any(token in text for token in added) else encoding.encode_ordinary(text)
+
+    return encode
 
 
 def binary_pieces(n: int, max_length: int = MAX_LENGTH) -> list[tuple[int, int]]:

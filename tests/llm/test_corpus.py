@@ -87,14 +87,16 @@ def test_components_of_paths_and_stars(spark):
     assert {(r.v, r.c) for r in near_duplicates.components(edges).collect()} == {(v, 0) for v in range(40)} | {(v, 100) for v in range(100, 140)}
 
 
-def test_packing_round_trip(docs):
+def test_packing_round_trip(spark, docs):
+    texts = [*invented_texts(), "one <|endoftext|> two  <|endoftext|><|endoftext"]
+    docs = docs.select("doc_id", "text").union(spark.createDataFrame([(len(texts) - 1, texts[-1])], "doc_id long, text string"))
     folder = os.environ["TOKENIZER_DIR"]
     public = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     found = {}
     for r in packing.pack_documents(docs, os.path.join(folder, "byte_bpe_50k.tiktoken"), max_length=64).collect():
         assert r.length == len(r.ids) <= 64 and r.length & (r.length - 1) == 0
         found.setdefault(r.doc_id, {})[r.start] = r.ids
-    for i, text in enumerate(invented_texts()):
+    for i, text in enumerate(texts):
         ids = [x for _, piece in sorted(found[i].items()) for x in piece]
         assert ids == [*public.encode(text or "", add_special_tokens=False).ids, 1]
 
