@@ -11,7 +11,7 @@ the same size, which send back what each text owes to them.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import log, log10
+from math import isqrt, log, log10
 from typing import NamedTuple
 
 import numpy as np
@@ -126,8 +126,8 @@ def _step(texts: DataFrame, frequent: Table, model: Model) -> tuple[Model, np.nd
         yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(column), pa.array(total[row, column])], ["r", "c", "n"])
 
     total = np.zeros((n_symbols + n_states + 1, n_states + 1))
-    for x in texts.select("text").mapInArrow(count, "r long, c long, n double").groupBy("r", "c").agg(F.sum("n").alias("n")).collect():
-        total[x.r, x.c] = x.n
+    sums = texts.select("text").mapInArrow(count, "r long, c long, n double").groupBy("r", "c").agg(F.sum("n").alias("n")).toArrow()
+    total[sums["r"].to_numpy(), sums["c"].to_numpy()] = sums["n"].to_numpy()
     emits, moves, starts = total[:n_symbols, :n_states], total[n_symbols:-1, :n_states], total[-1, :n_states]
     # Every symbol keeps a little of its overall share in each state, so that no text is impossible.
     share = (total[:n_symbols, n_states] + SMOOTHING) / (total[:n_symbols, n_states] + SMOOTHING).sum()
@@ -139,20 +139,20 @@ def _step(texts: DataFrame, frequent: Table, model: Model) -> tuple[Model, np.nd
 def train(texts: DataFrame, n_states: int = 8, frequent_words: int = 8192, first_texts: int = 4000, first_rounds: int = 12, rounds: int = 2):
     """(frequent words, model, occurrences of each symbol) from all ``texts`` (text).
 
-    About ``first_texts`` texts, chosen by hash, name the frequent words and give a first model in ``first_rounds``
-    steps; ``rounds`` steps over all texts follow.  Which words are frequent changes speed and classes, not the
-    unigram counts.
+    The frequent words are the top ones of all texts: ``frequent_words``, or as many as the square root of the texts'
+    bytes if that is more, since vocabularies grow about so.  About ``first_texts`` rows, drawn one by one, give a
+    first model in ``first_rounds`` steps; ``rounds`` steps over all texts follow.
     """
-    size = max(1, texts.count())
-    limit = int(min(1.0, first_texts / size) * (1 << 30))
-    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < limit).select("text").repartition(12).checkpoint()
+    size = texts.agg(F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("bytes")).first()
+    frequent_words = max(frequent_words, isqrt(size.bytes or 0))
+    sample = texts.where(F.rand(11) < first_texts / max(1, size.rows)).select("text").repartition(12).checkpoint()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             word, n = np.unique(hash_words(batch.column("text"), lower=True).hashes, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
 
-    top = sample.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(frequent_words).collect()
+    top = texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(frequent_words).collect()
     frequent = Table(np.array([r.word for r in top], np.int64).view(np.uint64))
     random = np.random.Generator(np.random.PCG64(11))
     emits = random.dirichlet(np.full(len(top) + CLASSES + 1, 5.0), n_states).T

@@ -12,6 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tallyline.llm import jobs, markov, mixing, near_duplicates, packing, quality_rules, repeated_passages, secrets, toxicity, vector_search
+from tallyline.llm.hashing import hash_tokens
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -177,6 +178,14 @@ def test_forward_recursion_sums_all_state_paths():
     assert got == pytest.approx([np.log(want)])
 
 
+def test_frequent_words_come_from_all_texts(spark):
+    rows = [(f"all {f'own{i} ' * 9}",) for i in range(300)]
+    frequent, model, occurrences = markov.train(spark.createDataFrame(rows, "text string"), frequent_words=1, first_texts=3, first_rounds=1, rounds=1)
+    size = int(sum(len(text) for text, in rows) ** 0.5)
+    assert frequent.hashes[0] == hash_tokens(["all"])[0] and occurrences[0] == 300
+    assert len(frequent.hashes) - 1 == size and len(model.emits) == size + markov.CLASSES + 1
+
+
 def test_segments_are_maximal():
     assert toxicity.segments([3, 4, 30], [2.0, 1.0, 4.0]) == [(3, 4, 3.0), (30, 30, 4.0)]
     assert toxicity.segments([0, 2], [2.0, 3.0]) == [(0, 2, 4.75)]
