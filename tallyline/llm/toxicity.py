@@ -87,12 +87,12 @@ def _monotone(weights: np.ndarray, means: np.ndarray) -> np.ndarray:
     return np.repeat([b[1] for b in blocks], [int(b[2]) for b in blocks])
 
 
-def train(labelled: DataFrame, prior: float = 100.0, min_docs: int = 3, min_z: float = 4.0, max_words: int = 20_000) -> Model:
+def train(labelled: DataFrame, prior: float = 100.0, min_docs: int = 3, min_z: float = 4.0) -> Model:
     """Learn from all rows of ``labelled`` (text, toxic 0/1); rows without a label are left out.
 
     ``prior`` is the weight of the Dirichlet prior in documents, spread by how common a word is.  The lexicon holds
-    words in at least ``min_docs`` toxic documents whose log-odds lie ``min_z`` standard errors above 0, the
-    ``max_words`` surest at most.  Without toxic or other documents the lexicon is empty.
+    all words in at least ``min_docs`` toxic documents whose log-odds lie ``min_z`` standard errors above 0.  Without
+    toxic or other documents the lexicon is empty.
     """
     labelled = labelled.where(F.col("toxic").isNotNull()).select(F.col("text").cast("string"), (F.col("toxic") > 0).alias("toxic"))
     sizes = labelled.agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("other")).first()
@@ -118,7 +118,7 @@ def train(labelled: DataFrame, prior: float = 100.0, min_docs: int = 3, min_z: f
         .withColumn("a", prior * (F.col("toxic") + F.col("other")) / (sizes.toxic + sizes.other + 1))
         .withColumn("score", odds("toxic", sizes.toxic + 1) - odds("other", sizes.other + 1))
         .withColumn("z", F.col("score") / F.sqrt(1 / (F.col("toxic") + F.col("a")) + 1 / (F.col("other") + F.col("a"))))
-        .where(F.col("z") >= min_z).orderBy(F.desc("z"), "word").limit(max_words).collect()
+        .where(F.col("z") >= min_z).orderBy(F.desc("z"), "word").collect()
     ) if sizes.toxic and sizes.other else []
     words = Table(np.array([r.word for r in lexicon], np.int64).view(np.uint64))
     scores = np.array([r.score for r in lexicon], float)

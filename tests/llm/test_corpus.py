@@ -191,6 +191,13 @@ def test_segments_are_maximal():
     assert toxicity.segments([0, 2], [2.0, 3.0]) == [(0, 2, 4.75)]
 
 
+def test_lexicon_keeps_every_word_that_passes(spark):
+    # Made-up words stand for toxic ones.
+    words = "concat_ws(' ', transform(sequence(1, 21000), i -> translate(cast(i as string), '0123456789', 'abcdefghij')))"
+    labelled = spark.range(120).selectExpr(f"if(id % 2 = 0, {words}, 'fine') text", "cast(id % 2 = 0 as int) toxic")
+    assert len(toxicity.train(labelled).scores) == 21000
+
+
 def test_held_out_accuracy(spark, sf001):
     langs = jobs.document_languages(spark, sf001).where("held_out").join(jobs.table(spark, sf001, "documents").select("doc_id", "lang"), "doc_id")
     assert langs.selectExpr("avg(cast(lang = lang_pred as double))").first()[0] > 0.97
