@@ -16,6 +16,7 @@ from tallyline.llm import (
     quality_rules,
     repeated_passages,
     secrets,
+    token_counts,
     toxicity,
     vector_search,
 )
@@ -30,6 +31,13 @@ def ranks_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more than 1,024 tokens."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counts = token_counts.count_tokens(table(spark, data_dir, "documents"), vocabulary)
+    return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
 def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as unpadded sequences of binary lengths up to 2048 tokens."""
     return packing.pack_documents(table(spark, data_dir, "documents"), ranks_file(), with_ids=False)
