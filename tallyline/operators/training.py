@@ -6,19 +6,19 @@ the margin is at least 0, and on a mistake ``c = alpha * (y - prediction)``,
 every ``w_i += c * x_i`` and then ``t += c * (-1)``; the next example sees the
 new values.  Epoch ``e`` starts at example ``e mod n`` and wraps.
 
-Exact online training is sequential within a key, so each key is one group of
-``applyInPandas``.  The scalable trainer is :func:`train_mixed`: every epoch
+Exact online training is sequential within a key, so each key is trained in one
+task.  The scalable trainer is :func:`train_mixed`: every epoch
 each shard runs one online pass from the shared weights inside its own task,
 and the driver only averages ``shards`` small weight vectors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from itertools import chain
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from tallyline.operators.perceptron import ALPHA
 
 
-class OnlinePerceptron:
-    """Exact online perceptron state over a fixed, ordered list of examples.
+class Weights:
+    """Weights and threshold of a perceptron that learns from examples in the order they come.
 
     Codes are 0, 1 or -1.  A code of 0 adds ``0 * w`` (a signed zero) to a
     margin that starts at +0.0, which never changes it, and adds ``c * 0`` to a
@@ -36,40 +36,36 @@ class OnlinePerceptron:
     margin is one left-to-right reduction over the row's terms in feature order.
     """
 
-    def __init__(self, features: np.ndarray, y: np.ndarray, weights: Sequence[float],
-                 threshold: float, alpha: float = ALPHA):
-        n, f = features.shape if features.ndim == 2 else (len(features), len(weights))
-        self.n, self.f = n, len(weights)
-        self.y = [int(v) for v in y]
+    def __init__(self, weights: Sequence[float], threshold: float, alpha: float = ALPHA):
+        self.f = len(weights)
         self.alpha = float(alpha)
         self.wx = [float(v) for v in weights] + [-float(v) for v in weights]
         self.t = float(threshold)
-        # Per row: indices into wx, in feature order (i for code 1, i + F for code -1).
-        self.terms = []
-        for row in features:
-            r = np.asarray(row)
-            nz = np.flatnonzero(r)
-            self.terms.append(tuple(int(i) if r[i] > 0 else int(i) + self.f for i in nz))
 
     @property
     def weights(self) -> list[float]:
         return self.wx[: self.f]
 
-    def run_pass(self, start: int) -> int:
-        """One pass from example ``start``, wrapping; returns the mistakes made."""
-        wx, f, alpha, y, rows = self.wx, self.f, self.alpha, self.y, self.terms
-        t = self.t
+    def terms(self, codes: np.ndarray) -> list[list[int]]:
+        """Per row: indices into ``wx``, in feature order (i for code 1, i + F for code -1)."""
+        rows, cols = np.nonzero(codes)
+        index = np.where(codes[rows, cols] > 0, cols, cols + self.f).tolist()
+        ends = np.cumsum(np.count_nonzero(codes, axis=1)).tolist()
+        return [index[a:b] for a, b in zip([0, *ends], ends)]
+
+    def learn(self, rows: Iterable[Sequence[int]], y: Iterable[int]) -> int:
+        """Visit examples given by their terms and label codes; returns the mistakes made."""
+        wx, f, alpha, t = self.wx, self.f, self.alpha, self.t
         mistakes = 0
-        for r in chain(range(start, self.n), range(0, start)):
-            terms = rows[r]
+        for terms, label in zip(rows, y):
             m = 0.0
             for j in terms:
                 m += wx[j]
             m = m + -t
             p = 1 if m >= 0 else 0
-            if p != y[r]:
+            if p != label:
                 mistakes += 1
-                c = alpha * (y[r] - p)
+                c = alpha * (label - p)
                 for j in terms:
                     if j < f:
                         v = wx[j] + c
@@ -84,6 +80,72 @@ class OnlinePerceptron:
         self.t = t
         return mistakes
 
+
+class PackedExamples:
+    """Ordered examples, each as two bit masks (its codes 1 and its codes -1) and a label code.
+
+    A row takes ``2 * ceil(F / 8) + 1`` bytes: 7 with 20 features.
+    """
+
+    def __init__(self, n_features: int = 0):
+        self.f, self.n = n_features, 0
+        self.blocks: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+
+    def append(self, codes: np.ndarray, y: np.ndarray) -> None:
+        self.f = codes.shape[1]
+        self.n += len(y)
+        self.blocks.append((np.packbits(codes == 1, axis=1), np.packbits(codes == -1, axis=1), np.asarray(y).astype(np.int8)))
+
+    @property
+    def nbytes(self) -> int:
+        return sum(part.nbytes for block in self.blocks for part in block)
+
+    def __iter__(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Codes and label codes, block by block."""
+        for ones, minus, y in self.blocks:
+            unpack = lambda bits: np.unpackbits(bits, axis=1, count=self.f).view(np.int8)
+            yield unpack(ones) - unpack(minus), y
+
+
+class OnlinePerceptron(Weights):
+    """Exact online training over a fixed, ordered list of examples.
+
+    Up to ``KEPT_ROWS`` examples are also kept as lists, which makes repeated
+    passes faster; of longer lists one block at a time is unpacked.
+    """
+
+    KEPT_ROWS = 1 << 17
+
+    def __init__(self, features: np.ndarray | PackedExamples, y: np.ndarray | None, weights: Sequence[float],
+                 threshold: float, alpha: float = ALPHA):
+        super().__init__(weights, threshold, alpha)
+        if not isinstance(features, PackedExamples):
+            packed = PackedExamples(self.f)
+            if len(features):
+                packed.append(features, y)
+            features = packed
+        self.examples, self.n = features, features.n
+        self._kept = list(self._blocks()) if self.n <= self.KEPT_ROWS else None
+
+    def _blocks(self) -> Iterator[tuple[list[list[int]], list[int]]]:
+        for codes, y in self.examples:
+            yield self.terms(codes), y.tolist()
+
+    def run_pass(self, start: int) -> int:
+        """One pass from example ``start``, wrapping; returns the mistakes made."""
+        mistakes, at = 0, 0
+        for rows, y in self._kept or self._blocks():
+            cut = max(start - at, 0)
+            mistakes += self.learn(rows[cut:], y[cut:])
+            at += len(y)
+        at = 0
+        for rows, y in self._kept or self._blocks():
+            if at >= start:
+                break
+            mistakes += self.learn(rows[: start - at], y[: start - at])
+            at += len(y)
+        return mistakes
+
     def train(self, epochs: int, first_epoch: int = 0,
               on_epoch: Callable[[int, int], None] | None = None) -> None:
         """Run ``epochs`` rotated passes; ``on_epoch(epoch, mistakes)`` after each (1-based).
@@ -91,21 +153,12 @@ class OnlinePerceptron:
         Once a pass makes no mistake the state is fixed, so the remaining passes
         are reported without being run.
         """
-        if self.n == 0:
-            for e in range(epochs):
-                if on_epoch:
-                    on_epoch(first_epoch + e + 1, 0)
-            return
-        for e in range(epochs):
-            epoch = first_epoch + e
-            mistakes = self.run_pass(epoch % self.n)
+        mistakes = 0 if self.n == 0 else None
+        for epoch in range(first_epoch, first_epoch + epochs):
+            if mistakes != 0:
+                mistakes = self.run_pass(epoch % self.n)
             if on_epoch:
                 on_epoch(epoch + 1, mistakes)
-            if mistakes == 0:
-                for rest in range(e + 1, epochs):
-                    if on_epoch:
-                        on_epoch(first_epoch + rest + 1, 0)
-                return
 
 
 def margins(features: np.ndarray, weights: Sequence[float], threshold: float) -> np.ndarray:
@@ -116,6 +169,10 @@ def margins(features: np.ndarray, weights: Sequence[float], threshold: float) ->
     return m + (-1.0) * threshold
 
 
+def count_correct(features: np.ndarray, y: np.ndarray, weights: Sequence[float], threshold: float) -> int:
+    return int(((margins(features, weights, threshold) >= 0) == y).sum())
+
+
 def feature_matrix(column: pd.Series, n_features: int) -> np.ndarray:
     if len(column) == 0:
         return np.zeros((0, n_features), dtype=np.int8)
@@ -126,16 +183,49 @@ def _group_rows(pdf: pd.DataFrame, order: Sequence[str]) -> pd.DataFrame:
     return pdf.sort_values(list(order), kind="stable").reset_index(drop=True)
 
 
-MAX_GROUP_ROWS = 20_000_000
+# About 0.7 GB of packed examples with 20 features.
+MAX_GROUP_ROWS = 100_000_000
 
 
-def _check_group(pdf: pd.DataFrame, limit: int) -> None:
-    if len(pdf) > limit:
+def _check_size(n: int, limit: int) -> None:
+    if n > limit:
         raise ValueError(
-            f"a key holds {len(pdf)} examples, more than the {limit} one task trains exactly; "
+            f"a key holds {n} examples or more, above the {limit} that one task trains exactly; "
             "train it with train_mixed, which spreads the examples over shards")
 
 
+def _codes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Codes, one row per example, and label codes."""
+    values = batch.column("features").flatten().to_numpy(zero_copy_only=False)
+    return values.reshape(batch.num_rows, -1), batch.column("y").to_numpy(zero_copy_only=False)
+
+
+def _apply_in_order(examples: DataFrame, keys: Sequence[str], order: Sequence[str], extra: Sequence[str],
+                    train: Callable[[Iterator[pa.RecordBatch]], pa.Table], fields: str) -> DataFrame:
+    """One call of ``train`` per key, which gets the key's examples in ``order``, some rows at a time."""
+    keys, order = list(keys), list(order)
+    key_fields = examples.select(*keys).schema.fields
+
+    def fit(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = train(batch for batch in batches if batch.num_rows)
+        columns = [pa.array([value.as_py()] * found.num_rows, value.type) for value in key]
+        yield from pa.Table.from_arrays([*columns, *found.columns], [*keys, *found.column_names]).to_batches()
+
+    rows = examples.select(*keys, *extra, *order, F.col("y").cast("int"), F.col("features").cast("array<tinyint>").alias("features"))
+    # The grouping below needs rows sorted by key, which they already are, so it keeps their order.
+    rows = rows.repartition(*keys).sortWithinPartitions(*keys, *extra, *order)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in key_fields)
+    return rows.groupBy(*keys).applyInArrow(fit, f"{schema}, {fields}")
+
+
+def _pack(batches: Iterator[pa.RecordBatch], limit: int) -> PackedExamples:
+    packed = PackedExamples()
+    for batch in batches:
+        packed.append(*_codes(batch))
+        _check_size(packed.n, limit)
+    return packed
+
+
 def train_by_key(examples: DataFrame, keys: Sequence[str], n_features: int | None = None,
                  epochs: int = 1000, alpha: float = ALPHA, order: Sequence[str] = ("ord",),
                  max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
@@ -143,28 +233,19 @@ def train_by_key(examples: DataFrame, keys: Sequence[str], n_features: int | Non
 
     ``examples`` holds ``*keys, *order, y, features``; within a key the rows
     are visited in ``order``.  The number of features is taken per key from
-    the first row when ``n_features`` is not given.  Each key is trained in
-    one task, as the rule is sequential; a key with more than
-    ``max_group_rows`` examples fails with a pointer to :func:`train_mixed`
-    instead of exhausting the task's memory.
+    its rows when ``n_features`` is not given.  Each key is trained in one
+    task, as the rule is sequential.  The task packs the examples as they come
+    (see :class:`PackedExamples`); a key with more than ``max_group_rows`` of
+    them fails with a pointer to :func:`train_mixed`.
     """
-    keys, order = list(keys), list(order)
-    key_schema = examples.select(*keys).schema
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        _check_group(pdf, max_group_rows)
-        pdf = _group_rows(pdf, order)
-        f = n_features if n_features is not None else (len(pdf["features"].iloc[0]) if len(pdf) else 0)
-        model = OnlinePerceptron(feature_matrix(pdf["features"], f), pdf["y"].to_numpy(),
-                                 [0.0] * f, 0.0, alpha)
+
+    def train(batches: Iterator[pa.RecordBatch]) -> pa.Table:
+        packed = _pack(batches, max_group_rows)
+        model = OnlinePerceptron(packed, None, [0.0] * (packed.f if n_features is None else n_features), 0.0, alpha)
         model.train(epochs)
-        out = {k: [pdf[k].iloc[0]] for k in keys}
-        out.update(n_records=[len(pdf)], weights=[model.weights], threshold=[model.t])
-        return pd.DataFrame(out)
+        return pa.table({"n_records": [packed.n], "weights": [model.weights], "threshold": [model.t]})
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in key_schema.fields)
-    schema += ", n_records bigint, weights array<double>, threshold double"
-    return examples.select(*keys, *order, "y", "features").groupBy(*keys).applyInPandas(fit, schema)
+    return _apply_in_order(examples, keys, order, [], train, "n_records bigint, weights array<double>, threshold double")
 
 
 def continue_by_key(models: DataFrame, examples: DataFrame, keys: Sequence[str], alpha: float = ALPHA,
@@ -180,7 +261,7 @@ def continue_by_key(models: DataFrame, examples: DataFrame, keys: Sequence[str],
     models = models.select(*keys, "weights", "threshold")
 
     def fit(stored: pd.DataFrame, pdf: pd.DataFrame) -> pd.DataFrame:
-        _check_group(pdf, max_group_rows)
+        _check_size(len(pdf), max_group_rows)
         out = stored.assign(mistakes=0)
         if len(stored) and len(pdf):
             weights, threshold = stored["weights"].iloc[0], stored["threshold"].iloc[0]
@@ -199,68 +280,58 @@ def mistakes_by_epoch(examples: DataFrame, keys: Sequence[str], epochs: int = 10
                       alpha: float = ALPHA, order: Sequence[str] = ("ord",),
                       max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Per key and epoch (1-based): mistakes during the pass and the threshold after it."""
-    keys, order = list(keys), list(order)
-    key_schema = examples.select(*keys).schema
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        _check_group(pdf, max_group_rows)
-        pdf = _group_rows(pdf, order)
-        f = len(pdf["features"].iloc[0]) if len(pdf) else 0
-        model = OnlinePerceptron(feature_matrix(pdf["features"], f), pdf["y"].to_numpy(), [0.0] * f, 0.0, alpha)
+    def train(batches: Iterator[pa.RecordBatch]) -> pa.Table:
+        packed = _pack(batches, max_group_rows)
+        model = OnlinePerceptron(packed, None, [0.0] * packed.f, 0.0, alpha)
         rows = []
-        model.train(epochs, on_epoch=lambda e, m: rows.append((e, m, model.t)))
-        out = pd.DataFrame(rows, columns=["epoch", "mistakes", "threshold"])
-        for k in keys:
-            out.insert(0, k, pdf[k].iloc[0])
-        return out[[*keys, "epoch", "mistakes", "threshold"]]
+        model.train(epochs, on_epoch=lambda e, m: rows.append({"epoch": e, "mistakes": m, "threshold": model.t}))
+        return pa.Table.from_pylist(rows, pa.schema([("epoch", pa.int32()), ("mistakes", pa.int64()), ("threshold", pa.float64())]))
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in key_schema.fields)
-    schema += ", epoch int, mistakes bigint, threshold double"
-    return examples.select(*keys, *order, "y", "features").groupBy(*keys).applyInPandas(fit, schema)
+    return _apply_in_order(examples, keys, order, [], train, "epoch int, mistakes bigint, threshold double")
 
 
 def learning_curve(examples: DataFrame, keys: Sequence[str], epochs: int = 1000, every: int = 50,
-                   train_split: str = "train", alpha: float = ALPHA,
+                   splits: Sequence[str] = ("train", "tune", "test"), alpha: float = ALPHA,
                    order: Sequence[str] = ("ord",), max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
-    """Train on the ``train_split`` rows of each key and score every split each ``every`` epochs.
+    """Train on the first of ``splits`` of each key and score every split each ``every`` epochs.
 
     ``examples`` holds ``*keys, split, *order, y, features``.  Returns
     ``*keys, epoch, split, correct, total, accuracy, weights, threshold``, the
-    last two being the model the row was scored with.
+    last two being the model the row was scored with.  A split without
+    examples has a total of 0 and no accuracy.
     """
-    keys, order = list(keys), list(order)
-    key_schema = examples.select(*keys).schema
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        _check_group(pdf, max_group_rows)
-        pdf = _group_rows(pdf, ["split", *order])
-        f = len(pdf["features"].iloc[0]) if len(pdf) else 0
-        splits = {s: (feature_matrix(g["features"], f), g["y"].to_numpy()) for s, g in pdf.groupby("split")}
-        train_x, train_y = splits.get(train_split, (np.zeros((0, f), np.int8), np.zeros(0)))
-        model = OnlinePerceptron(train_x, train_y, [0.0] * f, 0.0, alpha)
+    fields = pa.schema([("epoch", pa.int32()), ("split", pa.string()), ("correct", pa.int64()), ("total", pa.int64()),
+                        ("accuracy", pa.float64()), ("weights", pa.list_(pa.float64())), ("threshold", pa.float64())])
+
+    def train(batches: Iterator[pa.RecordBatch]) -> pa.Table:
+        packed = {split: PackedExamples() for split in splits}
+        n_features = 0
+        for batch in batches:
+            codes, y = _codes(batch)
+            n_features = codes.shape[1]
+            split_of_row = batch.column("split").to_numpy(zero_copy_only=False)
+            for split, own in packed.items():
+                rows = split_of_row == split
+                if rows.any():
+                    own.append(codes[rows], y[rows])
+            _check_size(sum(own.n for own in packed.values()), max_group_rows)
+        model = OnlinePerceptron(packed[splits[0]], None, [0.0] * n_features, 0.0, alpha)
         rows = []
 
         def report(epoch: int, _mistakes: int) -> None:
             if epoch % every and epoch != epochs:
                 return
-            for s, (x, y) in splits.items():
-                pred = (margins(x, model.weights, model.t) >= 0).astype(int)
-                correct = int((pred == y).sum())
-                rows.append((epoch, s, correct, len(y), correct * 100.0 / len(y) if len(y) else None,
-                             list(model.weights), model.t))
+            for split, own in packed.items():
+                correct = sum(count_correct(codes, y, model.weights, model.t) for codes, y in own)
+                rows.append((epoch, split, correct, own.n, correct * 100.0 / own.n if own.n else None, model.weights, model.t))
 
         model.train(epochs, on_epoch=report)
-        cols = ["epoch", "split", "correct", "total", "accuracy", "weights", "threshold"]
-        out = pd.DataFrame(rows, columns=cols)
-        for k in keys:
-            out.insert(0, k, pdf[k].iloc[0])
-        return out[[*keys, *cols]]
+        return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in key_schema.fields)
-    schema += (", epoch int, split string, correct bigint, total bigint, accuracy double, "
-               "weights array<double>, threshold double")
-    return (examples.select(*keys, "split", *order, "y", "features")
-            .groupBy(*keys).applyInPandas(fit, schema))
+    return _apply_in_order(
+        examples, keys, order, ["split"], train,
+        "epoch int, split string, correct bigint, total bigint, accuracy double, weights array<double>, threshold double")
 
 
 def train_mixed(examples: DataFrame, n_features: int, shards: int = 4, epochs: int = 5,
@@ -276,45 +347,49 @@ def train_mixed(examples: DataFrame, n_features: int, shards: int = 4, epochs: i
     ``shards``.  Returns ``(epoch, weights, threshold, correct)`` per epoch,
     where ``correct`` counts rows the shared model then predicts right.
 
-    The examples are partitioned by shard once and kept; each epoch is one
-    job over them (each shard also counts what the incoming shared model gets
-    right, which is the previous epoch's score), plus one final scoring job.
-    The driver holds only ``shards`` weight vectors.
+    The examples are partitioned and sorted by shard once and kept; each epoch
+    is one job over them (each shard also counts what the incoming shared model
+    gets right, which is the previous epoch's score), plus one final scoring
+    job.  A task learns from its shard as the rows stream in and holds back only
+    the rows before its start, fewer than ``epochs``, to visit them last.  The
+    driver holds only ``shards`` weight vectors.
     """
-    sharded = (examples.select("ord", "y", "features")
+    sharded = (examples.select("ord", F.col("y").cast("int"), F.col("features").cast("array<tinyint>").alias("features"))
                .withColumn("shard", F.pmod(F.col("ord"), F.lit(shards)).cast("int"))
-               .withColumn("pos", F.floor(F.col("ord") / shards).cast("bigint"))
                .repartitionById(shards, "shard")
+               .sortWithinPartitions("ord")
                .persist(storage))
     w = [0.0] * n_features
     t = 0.0
     history = []
+    starts: dict[int, int] = {}
     try:
         for epoch in range(epochs + 1):
-            w_in, t_in, e, last = list(w), t, epoch, epoch == epochs
-
-            def passes(batches):
-                # Each task holds whole shards (the data was hash-partitioned
-                # by shard once).  Score a shard with the incoming shared
-                # values (the previous epoch's result), then run this epoch's
-                # pass from them.
-                frames = list(batches)
-                if not frames:
-                    return
-                part = pd.concat(frames, ignore_index=True)
-                for shard, pdf in part.groupby("shard", sort=True):
-                    pdf = pdf.sort_values("pos", kind="stable")
-                    x = feature_matrix(pdf["features"], n_features)
-                    y = pdf["y"].to_numpy()
-                    correct = int(((margins(x, w_in, t_in) >= 0).astype(int) == y).sum())
-                    model = OnlinePerceptron(x, y, w_in, t_in, alpha)
-                    if model.n and not last:
-                        model.run_pass(e % model.n)
-                    yield pd.DataFrame({"shard": [int(shard)], "weights": [model.weights],
-                                        "threshold": [model.t], "correct_in": [correct]})
-
-            results = {r.shard: r for r in sharded.mapInPandas(
-                passes, "shard int, weights array<double>, threshold double, correct_in bigint").collect()}
+            w_in, t_in, start_of, last = list(w), t, dict(starts), epoch == epochs
+
+            def passes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                model = Weights(w_in, t_in, alpha)
+                shard, n, correct, held = None, 0, 0, []
+                for batch in batches:
+                    if not batch.num_rows:
+                        continue
+                    shard = batch.column("shard")[0].as_py()
+                    codes, y = _codes(batch)
+                    correct += count_correct(codes, y, w_in, t_in)
+                    if not last:
+                        back = max(start_of.get(shard, 0) - n, 0)
+                        held.append((codes[:back].copy(), y[:back].tolist()))
+                        model.learn(model.terms(codes[back:]), y[back:].tolist())
+                    n += len(y)
+                for codes, y in held:
+                    model.learn(model.terms(codes), y)
+                if n:
+                    result = {"shard": shard, "weights": model.weights, "threshold": model.t, "correct_in": correct, "n": n}
+                    yield pa.RecordBatch.from_pylist([result], _SHARD_RESULT)
+
+            results = {r.shard: r for r in sharded.mapInArrow(
+                passes, "shard int, weights array<double>, threshold double, correct_in bigint, n bigint").collect()}
+            starts = {s: (epoch + 1) % r.n for s, r in results.items()}
             if epoch:
                 history.append((epoch, w_in, t_in, sum(r.correct_in for r in results.values())))
             if last:
@@ -332,6 +407,10 @@ def train_mixed(examples: DataFrame, n_features: int, shards: int = 4, epochs: i
     return history
 
 
+_SHARD_RESULT = pa.schema([("shard", pa.int32()), ("weights", pa.list_(pa.float64())), ("threshold", pa.float64()),
+                           ("correct_in", pa.int64()), ("n", pa.int64())])
+
+
 def fit_linear_threshold(examples: DataFrame, n_features: int, ridge: float = 1e-9) -> tuple[list[float], float]:
     """Least-squares linear threshold unit: weights and threshold from one aggregate.
 

@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyline.operators import perceptron as pc
-from tallyline.operators.training import OnlinePerceptron, margins, train_by_key, train_mixed
+from tallyline.operators.training import OnlinePerceptron, PackedExamples, learning_curve, margins, train_by_key, train_mixed
 
 # Scoring cases for the built-in model: 20 values T (code 0) / F (code 1), margin, prediction.
 BUILT_IN_CASES = [
@@ -145,3 +145,39 @@ def test_oversized_key_fails_with_a_pointer(spark):
                                "family string, ord long, y int, features array<int>")
     with pytest.raises(Exception, match="train_mixed"):
         train_by_key(df, ["family"], epochs=1, max_group_rows=5).collect()
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.integers(1, 40), st.integers(1, 20), st.integers(1, 12), st.integers(0, 10_000))
+def test_unpacking_block_by_block_changes_nothing(n, f, epochs, seed):
+    rng = np.random.default_rng(seed)
+    x, y = rng.integers(-1, 2, size=(n, f)).astype(np.int8), rng.integers(-1, 2, size=n)
+    packed = PackedExamples()
+    for block in np.array_split(np.arange(n), 1 + n // 7):
+        packed.append(x[block], y[block])
+    assert packed.nbytes == n * (2 * -(-f // 8) + 1)
+    model = OnlinePerceptron(packed, None, [0.0] * f, 0.0)
+    model._kept = None
+    got = []
+    model.train(epochs, on_epoch=lambda e, m: got.append((m, list(model.weights), model.t)))
+    assert got == _naive_train(x, y, epochs)
+
+
+def test_shards_of_many_batches_match_rotation(spark):
+    rng = np.random.default_rng(5)
+    x, y = rng.integers(-1, 2, size=(90, 4)).astype(np.int8), rng.integers(0, 2, size=90)
+    df = spark.createDataFrame([(i, int(y[i]), [int(v) for v in x[i]]) for i in range(90)], "ord long, y int, features array<int>")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    try:
+        got = train_mixed(df.orderBy(F.desc("ord")), 4, shards=1, epochs=9)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert [(w, t) for _, w, t, _ in got] == [(w, t) for _, w, t in _naive_train(x, y, 9)]
+
+
+def test_learning_curve_reports_empty_splits(spark):
+    df = spark.createDataFrame([("a", "train", 0, 1, [1, 0]), ("b", "test", 0, 0, [1, 0])], "family string, split string, ord long, y int, features array<int>")
+    got = {(r.family, r.split): (r.correct, r.total, r.accuracy) for r in learning_curve(df, ["family"], epochs=1).collect()}
+    assert got == {("a", "train"): (1, 1, 100.0), ("a", "tune"): (0, 0, None), ("a", "test"): (0, 0, None),
+                   ("b", "train"): (0, 0, None), ("b", "tune"): (0, 0, None), ("b", "test"): (0, 1, 0.0)}
