@@ -40,6 +40,7 @@ def significant_lines(lines: DataFrame) -> DataFrame:
 
 
 def _parse_count(token: Column) -> Column:
+    """The count as declared; sums with it need ``bigint``, as it may be any ``int``."""
     return F.when(token.rlike(NON_NEGATIVE_INT), token.try_cast("int"))
 
 
@@ -67,7 +68,7 @@ def header_facts(lines: DataFrame, numbered: DataFrame | None = None) -> DataFra
     files = lines.select("file_name").distinct()
     f_rows = tok.filter(F.col("k") == 1).select("file_name", _parse_count(F.get("tokens", 0)).alias("F"))
     joined = tok.join(f_rows.filter(F.col("F").isNotNull()), "file_name")
-    k, f, n_tok = F.col("k"), F.col("F"), F.col("n_tokens")
+    k, f, n_tok = F.col("k"), F.col("F").cast("bigint"), F.col("n_tokens")
     per_file = joined.groupBy("file_name", "F").agg(
         F.count(F.lit(1)).alias("n_sig"),
         F.count_if((k >= 2) & (k <= f + 1) & (n_tok < 4)).alias("bad_features"),
@@ -76,10 +77,10 @@ def header_facts(lines: DataFrame, numbered: DataFrame | None = None) -> DataFra
     )
     facts = files.join(f_rows, "file_name", "left").join(per_file.drop("F"), "file_name", "left")
     n = _parse_count(F.col("n_token"))
-    header_ok = (F.col("F").isNotNull() & (F.col("n_sig") >= F.col("F") + 4)
+    header_ok = (f.isNotNull() & (F.col("n_sig") >= f + 4)
                  & (F.col("bad_features") == 0) & n.isNotNull())
-    short = F.col("first_short_k").isNotNull() & (F.col("first_short_k") <= F.col("F") + 4 + n)
-    missing = (F.col("n_sig") - F.col("F") - 4) < n
+    short = F.col("first_short_k").isNotNull() & (F.col("first_short_k") <= f + 4 + n)
+    missing = (F.col("n_sig") - f - 4) < n
     reason = (F.when(~F.coalesce(header_ok, F.lit(False)), F.lit("bad_header"))
               .when(short, F.lit("short_record"))
               .when(missing, F.lit("missing_records")))
@@ -105,7 +106,7 @@ def feature_specs(numbered: DataFrame, facts: DataFrame) -> DataFrame:
 
     ``pos`` 0..F-1 are the features; ``pos`` F is the label domain named ``output``.
     """
-    good = facts.filter("header_ok").select("file_name", F.col("n_features").alias("F"))
+    good = facts.filter("header_ok").select("file_name", F.col("n_features").cast("bigint").alias("F"))
     head = numbered.join(good, "file_name").filter(F.col("k") <= F.col("F") + 3).filter(F.col("k") >= 2)
     feats = head.filter(F.col("k") <= F.col("F") + 1).select(
         "file_name", (F.col("k") - 2).cast("int").alias("pos"),
@@ -152,7 +153,7 @@ def parse_examples(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, D
     facts = header_facts(lines, tok).checkpoint()
     specs = feature_specs(tok, facts)
     arrays = spec_arrays(specs).checkpoint()
-    valid = facts.filter("valid").select("file_name", F.col("declared").alias("N")).join(arrays, "file_name")
+    valid = facts.filter("valid").select("file_name", F.col("declared").cast("bigint").alias("N")).join(arrays, "file_name")
     rec = tok.join(valid, "file_name").filter(
         (F.col("k") >= F.col("F") + 5) & (F.col("k") <= F.col("F") + 4 + F.col("N")))
     values = F.slice("tokens", 3, F.col("F"))

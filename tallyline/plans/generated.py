@@ -89,34 +89,10 @@ def dataset_amplification(spark: SparkSession, data_dir: str, k: int = 2, seed:
     amplified = gen.amplify(test.select("file_name", "ord", "name", "label", "features"), k, seed,
                             by=["file_name"]).select("file_name", "ord", "round", "name", "label", "features")
     amplified = amplified.checkpoint()  # written as files and returned: computed once
-    write_dataset_files(amplified, arrays, work_dir(spark, "dataset_amplification"))
+    datasets.write_dataset_files(amplified, arrays, work_dir(spark, "dataset_amplification"))
     return amplified
 
 
-def write_dataset_files(examples: DataFrame, arrays: DataFrame, path: str) -> str:
-    """Write examples in the dataset text format, one folder per ``file_name``.
-
-    The header lines come from the file's spec; records use declared tokens
-    and ``?`` for unknown values.  Each file's lines are written by one task
-    in line order.
-    """
-    per_file = arrays.join(examples.groupBy("file_name").agg(F.count(F.lit(1)).alias("n")), "file_name")
-    header = per_file.select(
-        "file_name",
-        F.concat(
-            F.array(F.col("F").cast("string")),
-            F.transform(F.arrays_zip("names", "firsts", "seconds"),
-                        lambda e: F.concat_ws(" ", e["names"], F.lit("-"), e["firsts"], e["seconds"])),
-            F.array("label_first", "label_second", F.col("n").cast("string")),
-        ).alias("lines"),
-    ).select("file_name", F.posexplode("lines").alias("line_no", "value"))
-    records = examples.join(arrays, "file_name").select(
-        "file_name", (F.col("ord") + 1_000_000_000).alias("line_no"), ds.record_line().alias("value"))
-    (header.unionByName(records).repartition("file_name").sortWithinPartitions("file_name", "line_no")
-     .select("file_name", "value").write.partitionBy("file_name").text(path))
-    return path
-
-
 def amplified_embeddings_scoring(spark: SparkSession, data_dir: str, k: int = 100, seed: int = 42) -> DataFrame:
     """Embedding examples enlarged ``k``-fold and scored; per round: rows, positives, correct.
 

@@ -1,7 +1,12 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallyline.operators import datasets as ds
+from tallyline.plans import datasets
+from tallyline.sources.text import read_numbered_lines
+from tests.oracle import assert_same
 
 AND_FILE = """// logical AND
 2
@@ -88,3 +93,49 @@ def test_format_round_trip(spark):
     got = [(r.v, r.c) for r in lines.orderBy("ord").collect()]
     assert got[3] == ("e3 yes on on", "e3 yes 1 1")
     assert [g[0] for g in got] == AND_FILE.split("\n")[-4:]
+
+
+@pytest.fixture
+def small_splits(spark):
+    """Text files are read in pieces of 2,000 bytes."""
+    before = {key: spark.conf.get(key) for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+def test_lines_are_numbered_across_splits(spark, small_splits, tmp_path):
+    rng = random.Random(2)
+    texts = {f"{n}.txt": [("é" if rng.random() < 0.1 else "x") * rng.randrange(0, 90) for _ in range(n)] + ["end\r"] for n in (0, 1, 700, 300)}
+    for name, lines in texts.items():
+        (tmp_path / name).write_bytes("\n".join(lines).encode())
+    read = read_numbered_lines(spark, str(tmp_path))
+    assert spark.read.text(str(tmp_path)).select("_metadata.file_block_start").distinct().count() > 10
+    got = {}
+    for r in read.collect():
+        got.setdefault(r.file_name.rsplit("/", 1)[1], []).append((r.line_no, r.line))
+    assert {name: sorted(rows) for name, rows in got.items()} == {name: list(enumerate(lines, 1)) for name, lines in texts.items()}
+
+
+def test_dataset_files_on_disk_parse_as_their_lines(spark, small_splits, sf0001, tmp_path):
+    lines = spark.read.parquet(f"{sf0001}/dataset_lines.parquet")
+    (lines.repartition("file_name").sortWithinPartitions("file_name", "line_no").select("file_name", "line")
+     .write.partitionBy("file_name").text(str(tmp_path / "files")))
+    from_disk = ds.parse_examples(read_numbered_lines(spark, str(tmp_path / "files")))[0]
+    name = F.url_decode(F.url_decode(F.regexp_extract("file_name", "/file_name=([^/]+)/", 1)))
+    got = from_disk.withColumn("file_name", name)
+    want = ds.parse_examples(lines)[0]
+    assert got.count() == want.count() > 0 and got.exceptAll(want).isEmpty()
+
+
+def test_huge_counts_make_only_their_own_file_invalid(spark):
+    huge = {f"f{i}/test.txt": AND_FILE.replace(f"\n{old}\n", f"\n{2**31 - 1}\n", 1) for i, old in enumerate(("2", "4"))}
+    verdicts, ex, _ = _parse(spark, huge | {"f/test.txt": AND_FILE})
+    assert [verdicts[f"f{i}/test.txt"].reason for i in (0, 1)] == ["bad_header", "missing_records"]
+    assert list(ex) == ["f/test.txt"] and len(ex["f/test.txt"]) == 4
+
+
+def test_labelled_records_keep_their_codes_in_files(spark, small_splits, sf0001):
+    assert_same(datasets.labelled_records_to_dataset_files(spark, sf0001), datasets.LABELLED_RECORDS_TO_DATASET_FILES_SQL, sf0001)
