@@ -72,11 +72,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", (_remainder(3) == 1).alias("held_out"), "lang_pred", "score")
 
 
-def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chance that each document is toxic, with its toxic passages; a quarter of the documents is held out from learning."""
+def toxic_documents(spark: SparkSession, data_dir: str, most_labels: int = 16_000) -> DataFrame:
+    """Chance that each document is toxic, with its toxic passages.
+
+    A quarter of the documents is held out from learning; of the other labels about ``most_labels`` are used.
+    """
     documents = table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = table(spark, data_dir, "labels").where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = toxicity.train(documents.where(_remainder(4) != 2).join(labels, "doc_id"))
+    labels = table(spark, data_dir, "labels").where(F.col("toxic").isNotNull() & (_remainder(4) != 2))
+    labels = toxicity.some_rows(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), most_labels)
+    model = toxicity.train(documents.join(F.broadcast(labels), "doc_id").checkpoint())
     found = toxicity.score(documents, model)
     return found.select("doc_id", (_remainder(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "passages")
 

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.hashing import Ranges, Table, Words, hash_tokens, letter_words, slices
 
-MAX_PIECE = 8
 UNKNOWN = 1e-7
 # Keeps products of piece probabilities near 1; the factor is the same for all languages and cancels.
 PER_BYTE = 16.0
@@ -27,17 +26,18 @@ NO_LETTERS = "und"
 
 
 class Vocabulary:
-    """Lower-case letter pieces of at most ``MAX_PIECE`` bytes; pieces that begin a word are entries of their own."""
+    """Lower-case letter pieces; pieces that begin a word are entries of their own."""
 
     def __init__(self, model_path: str):
         model = sentencepiece.SentencePieceProcessor(model_file=model_path)
         pieces = sorted({model.id_to_piece(i) for i in range(model.get_piece_size())})
-        pieces = [p for p in pieces if (q := p.removeprefix("▁")).isalpha() and q == q.lower() and len(q.encode()) <= MAX_PIECE]
+        pieces = [p for p in pieces if (q := p.removeprefix("▁")).isalpha() and q == q.lower()]
         first = np.array([p[0] == "▁" for p in pieces])
         hashes = hash_tokens([p.removeprefix("▁") for p in pieces])
         self.size = len(pieces)
         self.table = Table(np.where(first, hashes ^ _WORD_START, hashes))
         self.lengths = np.array([len(p.removeprefix("▁").encode()) for p in pieces])
+        self.longest = int(self.lengths.max(initial=1))
 
 
 @cache
@@ -59,42 +59,59 @@ class Lattice:
     def edges(self, end: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """(piece length, words, pieces) of the pieces that end after ``end`` bytes."""
         starts = self.starts[: self.active[end]]
-        for k in range(1, min(end, MAX_PIECE) + 1):
+        for k in range(1, min(end, self.vocab.longest) + 1):
             hashes = self.ranges.hash(starts + (end - k), starts + end)
             pieces = self.vocab.table.find(hashes ^ _WORD_START if k == end else hashes)
             found = np.flatnonzero(pieces >= 0)
             yield k, found, pieces[found]
 
-    def forward(self, weights: np.ndarray) -> list[np.ndarray]:
-        """Sums over the segmentations of the first i bytes, for i from 0 to the longest word: words x languages."""
-        sums = [np.ones((len(self.starts), weights.shape[1]))]
+    def _scale(self, start: int, end: int, scales: list[np.ndarray]) -> np.ndarray | None:
+        """What sums at ``start`` are divided by at ``end``: a new scale begins every ``longest`` bytes."""
+        block = end // self.vocab.longest
+        return scales[block] if start // self.vocab.longest < block else None
+
+    def forward(self, weights: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Sums over the segmentations of the first i bytes, for i from 0 to the longest word, and their scales: words x languages."""
+        sums, scales = [np.ones((len(self.starts), weights.shape[1]))], [np.ones((len(self.starts), weights.shape[1]))]
         for end in range(1, self.longest + 1):
-            here = sums[end - 1][: self.active[end]] * (UNKNOWN * PER_BYTE)
+            new = end % self.vocab.longest == 0
+            divided = lambda start, rows, end=end, new=new: (
+                sums[start][rows] if new or (scale := self._scale(start, end, scales)) is None else sums[start][rows] / scale[rows])
+            here = divided(end - 1, slice(self.active[end])) * (UNKNOWN * PER_BYTE)
             for k, found, pieces in self.edges(end):
-                here[found] += sums[end - k][found] * weights[pieces]
+                here[found] += divided(end - k, found) * weights[pieces]
+            if new:  # the sums here become 1
+                scales.append(here)
+                here = np.ones_like(here)
             sums.append(here)
-        return sums
+        return sums, scales
 
-    def totals(self, sums: list[np.ndarray]) -> np.ndarray:
-        """Each word's sum, in the order that the words were given."""
-        out = np.empty((len(self.starts), sums[0].shape[1]))
+    def logs(self, sums: list[np.ndarray], scales: list[np.ndarray]) -> np.ndarray:
+        """Log of each word's sum, in the order that the words were given."""
+        out = np.zeros((len(self.starts), sums[0].shape[1]))
+        for scale in scales[1:]:
+            out[: len(scale)] += np.log(scale)
         for end in range(self.longest + 1):
             done = slice(self.active[end + 1], self.active[end])
-            out[self.order[done]] = sums[end][done]
-        return out
+            out[done] += np.log(sums[end][done])
+        given = np.empty_like(out)
+        given[self.order] = out
+        return given
 
     def expected(self, weights: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Expected uses of each piece by language, when word i occurs counts[i] times: forward and backward sums."""
-        sums = self.forward(weights)
-        share = (counts / np.maximum(self.totals(sums), 1e-300))[self.order]
+        sums, scales = self.forward(weights)
+        counts = counts[self.order]
         after = [np.zeros_like(s) for s in sums]
         uses = np.zeros_like(weights)
         for end in range(self.longest, 0, -1):
             done = slice(self.active[end + 1], self.active[end])
-            after[end][done] = share[done]
-            after[end - 1][: self.active[end]] += after[end] * (UNKNOWN * PER_BYTE)
+            after[end][done] = counts[done] / sums[end][done]
+            scale = self._scale(end - 1, end, scales)
+            after[end - 1][: self.active[end]] += after[end] * (UNKNOWN * PER_BYTE) / (1 if scale is None else scale[: self.active[end]])
             for k, found, pieces in self.edges(end):
-                flow = after[end][found] * weights[pieces]
+                scale = self._scale(end - k, end, scales)
+                flow = after[end][found] * weights[pieces] / (1 if scale is None else scale[found])
                 after[end - k][found] += flow
                 np.add.at(uses, pieces, flow * sums[end - k][found])
         return uses
@@ -159,7 +176,7 @@ def identify(docs: DataFrame, langs: list[str], probabilities: np.ndarray, model
             if langs and len(words.hashes):
                 _, chosen, which = np.unique(words.hashes, return_index=True, return_inverse=True)
                 lattice = Lattice(words, chosen, vocabulary(model_path))
-                logs = np.log(np.clip(lattice.totals(lattice.forward(shared.value)), 1e-300, 1e300))[which]
+                logs = lattice.logs(*lattice.forward(shared.value))[which]
                 some = np.flatnonzero(np.diff(words.bounds))
                 sums = np.add.reduceat(logs, words.bounds[some], axis=0)
                 best[some] = sums.argmax(axis=1)

@@ -4,8 +4,8 @@ Latent states emit symbols: a frequent word, the end of the text, or the class o
 bytes), which the exact unigram model then tells apart within its class.  Baum-Welch steps add up expected counts over
 all partitions.  A scaled forward recursion gives each text's exact likelihood.
 
-Unigram counts cover every word.  Frequent words are counted in place; rarer words travel once, in buckets of about
-the same size, which send back what each text owes to them.
+Unigram counts cover every word.  Frequent words are counted in place; of rarer words one row for each text and word
+travels to be counted, and each text adds up what it owes to them.
 """
 
 from __future__ import annotations
@@ -16,15 +16,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.llm.hashing import Table, hash_words, mix, slices
 
 CLASSES = 256
 SMOOTHING = 0.1
-# Rare words in a bucket, and texts' sums held before they are sent on.
-BUCKET_WORDS = 1 << 20
 
 
 class Symbols(NamedTuple):
@@ -166,61 +164,30 @@ def train(texts: DataFrame, n_states: int = 8, frequent_words: int = 8192, first
     return frequent, model, occurrences
 
 
-def rare_word_sums(docs: DataFrame, frequent: Table, buckets: int) -> DataFrame:
-    """What rarer words add to each text, and what their classes hold.
+def rare_words(docs: DataFrame, frequent: Table) -> DataFrame:
+    """(word, class, doc_id, n, c): how often each rarer word occurs in a text, and in all texts marked ``training``.
 
-    Rows with a doc_id: log_sum, the sum of log10(c + 0.1) over the text's rarer words, and known, how many of them
-    have c > 0.  Rows with a class: log_sum is the sum of c + 0.1 over its distinct words that have c > 0, and known
-    how many these are.  c counts a word in the rows marked ``training``.
+    ``first`` marks one row of each word.
     """
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-
-        def packed() -> pa.RecordBatch:
-            word, doc, tag = (np.concatenate(x) for x in zip(*held, strict=True))
-            bucket = (mix(word) % np.uint64(buckets)).astype(np.int64)
-            order = np.lexsort((word, bucket))
-            names, first = np.unique(bucket[order], return_index=True)
-            cuts = [*first.tolist(), len(order)]
-            parts = [[x[order[a:b]].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)] for x in (word, doc, tag)]
-            return pa.RecordBatch.from_arrays([pa.array(names), *[pa.array(p, pa.binary()) for p in parts]], ["bucket", "words", "docs", "tags"])
-
-        for batch in slices(batches):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, max_bytes=1 << 20):
             words = hash_words(batch.column("text"), lower=True)
             rare = np.flatnonzero(shared.value.find(words.hashes) < 0)
-            text = words.text_of_word()[rare]
-            doc = np.array(batch.column("doc_id").to_pylist(), np.int64)[text]
-            training = np.array(batch.column("training").to_pylist(), bool)[text]
-            held.append((words.hashes[rare], doc, (word_classes(words)[rare] * 2 + training).astype(np.uint16)))
-            size += len(rare)
-            if size >= BUCKET_WORDS * 2:
-                yield packed()
-                held, size = [], 0
-        if size:
-            yield packed()
-
-    def settle(table: pa.Table) -> pa.Table:
-        word, doc, tag = (
-            np.concatenate([np.frombuffer(x, kind) for x in table.column(name).to_pylist()])
-            for name, kind in (("words", np.uint64), ("docs", np.int64), ("tags", np.uint16))
-        )
-        _, first, which = np.unique(word, return_index=True, return_inverse=True)
-        count = np.bincount(which, tag % 2)
-        ids, place = np.unique(doc, return_inverse=True)
-        seen = count > 0
-        classes = tag[first][seen] // 2
-        columns = [
-            pa.array([*ids.tolist(), *[None] * CLASSES], pa.int64()),
-            pa.array([*[None] * len(ids), *range(CLASSES)], pa.int64()),
-            pa.array(np.concatenate([np.bincount(place, np.log10(count + SMOOTHING)[which]), np.bincount(classes, count[seen] + SMOOTHING, CLASSES)])),
-            pa.array(np.concatenate([np.bincount(place, seen[which]), np.bincount(classes, minlength=CLASSES)]).astype(np.int64)),
-        ]
-        return pa.Table.from_arrays(columns, ["doc_id", "class", "log_sum", "known"])
-
-    dealt = docs.select("doc_id", "text", "training").mapInArrow(deal, "bucket long, words binary, docs binary, tags binary")
-    return dealt.groupBy("bucket").applyInArrow(settle, "doc_id long, class long, log_sum double, known long")
+            word, text = words.hashes[rare], words.text_of_word()[rare]
+            order = np.lexsort((word, text))
+            word, text = word[order], text[order]
+            at = np.flatnonzero(np.append(True, (word[1:] != word[:-1]) | (text[1:] != text[:-1]))[: len(word)])
+            columns = [pa.array(word[at].view(np.int64)), pa.array(word_classes(words)[rare][order][at])]
+            columns += [batch.column(name).take(pa.array(text[at])) for name in ("doc_id", "training")]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(np.diff(np.append(at, len(word))))], ["word", "class", "doc_id", "training", "n"])
+
+    by_word = Window.partitionBy("word")
+    return docs.select("doc_id", "text", "training").mapInArrow(count, "word long, class long, doc_id long, training boolean, n long").select(
+        "class", "doc_id", "n", F.sum(F.when(F.col("training"), F.col("n")).otherwise(0)).over(by_word).alias("c"),
+        (F.row_number().over(by_word.orderBy("doc_id")) == 1).alias("first"),
+    )
 
 
 def score(docs: DataFrame, **options) -> DataFrame:
@@ -234,10 +201,14 @@ def score(docs: DataFrame, **options) -> DataFrame:
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(nobody)).alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.coalesce("training", F.lit(False)).alias("training"))
     frequent, model, occurrences = train(docs.where("training"), **options)
     n_frequent, train_tokens = len(frequent.hashes) - 1, int(round(occurrences.sum()))
-    rare = int(occurrences[n_frequent:-1].sum())
-    sums = rare_word_sums(docs, frequent, 1 + rare // BUCKET_WORDS).checkpoint()
+    # One table of sums by text and of sums by class, so that the words are counted once.
+    count, known_word = F.col("c") + SMOOTHING, F.col("c") > 0
+    sums = rare_words(docs, frequent).groupingSets([["doc_id"], ["class"]], "doc_id", "class").agg(
+        F.sum(F.col("n") * F.log10(count)).alias("log_sum"), F.sum(F.when(known_word, F.col("n")).otherwise(0)).alias("known"),
+        F.sum(F.when(F.col("first") & known_word, count)).alias("mass"), F.count_if(F.col("first") & known_word).alias("words"),
+    ).checkpoint()
     masses, distinct = np.full(CLASSES, SMOOTHING), 0
-    for r in sums.where("class is not null").groupBy("class").agg(F.sum("log_sum").alias("mass"), F.sum("known").alias("n")).collect():
+    for r in sums.where("class is not null").select("class", F.coalesce("mass", F.lit(0.0)).alias("mass"), F.col("words").alias("n")).collect():
         masses[r["class"]] += r.mass
         distinct += r.n
     counts = np.concatenate([occurrences[:n_frequent], occurrences[-1:]])
@@ -264,7 +235,7 @@ def score(docs: DataFrame, **options) -> DataFrame:
             )
 
     here = docs.select("doc_id", "text").mapInArrow(judge, "doc_id long, n_tokens long, n_known long, own double, hidden double, n_rare long")
-    owed = sums.where("class is null").groupBy("doc_id").agg(F.sum("log_sum").alias("log_sum"), F.sum("known").alias("known"))
+    owed = sums.where("class is null").select("doc_id", "log_sum", "known")
     # Rows that share a doc_id were summed together.
     copies = docs.groupBy("doc_id").agg(F.count("*").alias("copies"))
     rare_log, rare_known = F.coalesce(F.col("log_sum") / F.col("copies"), F.lit(0.0)), F.coalesce(F.col("known") / F.col("copies"), F.lit(0))

@@ -26,6 +26,8 @@ HASHES = BANDS * ROWS
 STEP = 32
 BLOCK = 256
 SALTS = 64
+# Bytes of text hashed at once; a task needs about 35 times as many.
+SLICE = 1 << 20
 _BASE = 0xA24BAED4963EE407
 _random = np.random.Generator(np.random.PCG64(5))
 _MASKS = _random.integers(0, 2**32, HASHES, np.uint32)
@@ -126,8 +128,10 @@ def components(edges: DataFrame) -> DataFrame:
 
 def _linked(table: pa.Table, threshold: float, needed: list[int]) -> pa.Table:
     """Links within neighbourhoods, or between two blocks of one: (doc_id, links, root)."""
-    hashes, begins = shingles(hash_words(table.column("text").combine_chunks()))
-    sets = [np.unique(hashes[a:b]) for a, b in zip(begins, begins[1:], strict=False)]
+    sets = []
+    for batch in slices(table.select(["text"]).to_batches(), max_bytes=SLICE):
+        hashes, begins = shingles(hash_words(batch.column("text")))
+        sets += [np.unique(hashes[a:b]) for a, b in zip(begins, begins[1:], strict=False)]
     signs = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint16).reshape(-1, HASHES)
     area, block, i, j = (table.column(c).to_numpy() for c in ("area", "block", "i", "j"))
     links, root = np.zeros(len(sets), np.int64), list(range(len(sets)))
@@ -170,7 +174,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, tolerance: float =
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=SLICE):
             words = hash_words(batch.column("text"))
             hashes, begins = shingles(words)
             some = np.flatnonzero(np.diff(begins))
@@ -229,6 +233,8 @@ def keep_one_per_class(docs: DataFrame, **options) -> DataFrame:
     """
     found = near_duplicates(docs.select("doc_id", "text"), **options)
     others = found.where("doc_id != class_id").select("doc_id").distinct()
-    row = F.row_number().over(W.partitionBy("doc_id").orderBy("text"))
-    named = docs.where("doc_id is not null").join(others, "doc_id", "left_anti").withColumn("_row", row).where("_row = 1").drop("_row")
-    return named.unionByName(docs.where("doc_id is null")).select(docs.columns)
+    # Columns of the documents stay inside a struct, where no name can clash.
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    place = F.row_number().over(W.partitionBy("doc_id").orderBy("row.text"))
+    named = rows.where("doc_id is not null").join(others, "doc_id", "left_anti").withColumn("place", place).where("place = 1")
+    return named.select("row").unionByName(rows.where("doc_id is null").select("row")).select("row.*")

@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import cache
@@ -19,11 +20,14 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tallyline.llm.hashing import slices
 
 MAX_LENGTH = 2048
 END_ID = 1
+# The fast encoder runs out of stack on much longer runs of white space; the tokenizer file's own library does not.
+LONG_SPACE = 10_000
 # How the byte-level vocabulary cuts text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -37,11 +41,14 @@ def byte_bpe(ranks_path: str) -> Callable[[str], list[int]]:
     """
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
-    with open(os.path.splitext(ranks_path)[0] + ".json", encoding="utf-8") as file:
+    whole_path = os.path.splitext(ranks_path)[0] + ".json"
+    with open(whole_path, encoding="utf-8") as file:
         added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
     encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
     def encode(text: str) -> list[int]:
+        if len(text) > LONG_SPACE and re.search(rf"\s{{{LONG_SPACE}}}", text):
+            return Tokenizer.from_file(whole_path).encode(text, add_special_tokens=False).ids
         # The search for added tokens costs more than a look whether there is any.
         return encoding.encode(text, allowed_special="all") if any(token in text for token in added) else encoding.encode_ordinary(text)
 

@@ -36,12 +36,10 @@ REFERENCE = r"^(?i:none|null|nil|true|false|undefined|str|string|x+|\*+|\.+)$|^[
 MASK = "[secret]"
 
 
-def common_words(docs: DataFrame, texts: int = 5000, words: int = 5000) -> list[str]:
-    """Frequent words of four to ten letters in about ``texts`` documents, chosen by hash."""
-    share = int(min(1.0, texts / max(1, docs.count())) * (1 << 20))
-    sample = docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share)
+def common_words(docs: DataFrame, words: int = 5000) -> list[str]:
+    """The most frequent words of four to ten letters in all documents."""
     word = F.explode(F.split(F.lower(F.col("text").cast("string")), "[^a-z]+")).alias("word")
-    top = sample.select(word).where(F.length("word").between(4, 10)).groupBy("word").count().orderBy(F.desc("count"), "word").limit(words)
+    top = docs.select(word).where(F.length("word").between(4, 10)).groupBy("word").count().orderBy(F.desc("count"), "word").limit(words)
     return [r.word for r in top.collect()]
 
 
@@ -161,7 +159,7 @@ def mask(docs: DataFrame, path: str = "source") -> DataFrame:
     Secrets go back to their rows by doc_id and text, so repeated and null ids are safe.
     """
     spans = scan(docs, path).groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set(F.struct("start", "length"))).alias("_spans"))
-    text = F.col("text").cast("string")
+    text = F.col("row.text").cast("string")
     pieces = F.aggregate(
         "_spans",
         F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at")),
@@ -173,6 +171,8 @@ def mask(docs: DataFrame, path: str = "source") -> DataFrame:
         ),
         lambda a: F.concat(a.done, F.substring(text, (a["at"] + 1).cast("int"), F.length(text))),
     )
-    named = spans.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "_spans")
-    joined = docs.join(named, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
-    return joined.withColumn("text", F.when(F.col("_spans").isNull(), text).otherwise(pieces)).select(docs.columns)
+    # Columns of the documents stay inside a struct, where no name can clash.
+    rows = docs.select(F.struct("*").alias("row"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_hash"))
+    masked = F.when(F.col("_spans").isNull(), text).otherwise(pieces)
+    return rows.join(spans, same, "left").select(F.col("row").withField("text", masked).alias("row")).select("row.*")

@@ -87,6 +87,12 @@ def _monotone(weights: np.ndarray, means: np.ndarray) -> np.ndarray:
     return np.repeat([b[1] for b in blocks], [int(b[2]) for b in blocks])
 
 
+def some_rows(labels: DataFrame, most: int) -> DataFrame:
+    """About ``most`` rows of ``labels``, drawn one by one; all of them if there are no more."""
+    share = most / max(1, labels.count())
+    return labels if share >= 1 else labels.where(F.rand(9) < share).checkpoint()
+
+
 def train(labelled: DataFrame, prior: float = 100.0, min_docs: int = 3, min_z: float = 4.0) -> Model:
     """Learn from all rows of ``labelled`` (text, toxic 0/1); rows without a label are left out.
 
