@@ -28,6 +28,8 @@ BLOCK = 256
 SALTS = 64
 # Bytes of text hashed at once; a task needs about 35 times as many.
 SLICE = 1 << 20
+# About 60 MB in each task.
+BROADCAST_IDS = 1_000_000
 _BASE = 0xA24BAED4963EE407
 _random = np.random.Generator(np.random.PCG64(5))
 _MASKS = _random.integers(0, 2**32, HASHES, np.uint32)
@@ -232,9 +234,12 @@ def keep_one_per_class(docs: DataFrame, **options) -> DataFrame:
     Of rows that repeat a doc_id one stays.  Rows without a doc_id all stay.
     """
     found = near_duplicates(docs.select("doc_id", "text"), **options)
-    others = found.where("doc_id != class_id").select("doc_id").distinct()
+    # Ids that go, and ids of several rows, of which one may stay.
+    marked = found.groupBy("doc_id").agg(F.max(F.col("doc_id") != F.col("class_id")).alias("goes"), F.count("*").alias("rows")).where("goes or rows > 1").checkpoint()
+    # Few enough ids go to every task; more of them, and the documents, are dealt out by id.
+    near = F.broadcast if marked.count() <= BROADCAST_IDS else lambda ids: ids
     # Columns of the documents stay inside a struct, where no name can clash.
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     place = F.row_number().over(W.partitionBy("doc_id").orderBy("row.text"))
-    named = rows.where("doc_id is not null").join(others, "doc_id", "left_anti").withColumn("place", place).where("place = 1")
-    return named.select("row").unionByName(rows.where("doc_id is null").select("row")).select("row.*")
+    repeated = rows.join(near(marked.where("not goes").select("doc_id")), "doc_id", "left_semi").withColumn("place", place).where("place = 1")
+    return rows.join(near(marked.select("doc_id")), "doc_id", "left_anti").select("row").unionByName(repeated.select("row")).select("row.*")
