@@ -113,19 +113,21 @@ def _step(texts: DataFrame, frequent: Table, model: Model) -> tuple[Model, np.nd
         frequent, model = shared.value
         # Rows of one table: emissions and occurrences by symbol, then moves, then starts.
         total = np.zeros((n_symbols + n_states + 1, n_states + 1))
-        for batch in slices(batches, max_bytes=2 << 20):
+        for batch in slices(batches, max_bytes=3 << 20):
             _, _, symbols = read_symbols(batch.column("text"), frequent)
             starts, moves, emits = expected_counts(model, symbols)
             total[:n_symbols, :n_states] += emits
             total[:n_symbols, n_states] += np.bincount(symbols.symbols, minlength=n_symbols)
             total[n_symbols:-1, :n_states] += moves
             total[-1, :n_states] += starts
-        row, column = np.nonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(column), pa.array(total[row, column])], ["r", "c", "n"])
+        rows = np.flatnonzero(total.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(rows), *map(pa.array, np.ascontiguousarray(total[rows].T))], ["r", *columns])
 
+    columns = [f"n{k}" for k in range(n_states + 1)]
     total = np.zeros((n_symbols + n_states + 1, n_states + 1))
-    sums = texts.select("text").mapInArrow(count, "r long, c long, n double").groupBy("r", "c").agg(F.sum("n").alias("n")).toArrow()
-    total[sums["r"].to_numpy(), sums["c"].to_numpy()] = sums["n"].to_numpy()
+    parts = texts.select("text").mapInArrow(count, ", ".join(["r long", *[f"{c} double" for c in columns]]))
+    sums = parts.groupBy("r").agg(*[F.sum(c).alias(c) for c in columns]).toArrow()
+    total[sums["r"].to_numpy()] = np.column_stack([sums[c].to_numpy() for c in columns])
     emits, moves, starts = total[:n_symbols, :n_states], total[n_symbols:-1, :n_states], total[-1, :n_states]
     # Every symbol keeps a little of its overall share in each state, so that no text is impossible.
     share = (total[:n_symbols, n_states] + SMOOTHING) / (total[:n_symbols, n_states] + SMOOTHING).sum()
@@ -222,7 +224,7 @@ def score(docs: DataFrame, **options) -> DataFrame:
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, model, own, known, mass = shared.value
-        for batch in slices(batches, max_bytes=2 << 20):
+        for batch in slices(batches):
             words, of_word, symbols = read_symbols(batch.column("text"), frequent)
             text, n = words.text_of_word(), len(batch)
             add = lambda values, text=text, of_word=of_word, n=n: np.bincount(text, values[of_word], n)
