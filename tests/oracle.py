@@ -11,7 +11,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["messages", "doc_lines", "dataset_lines", "models", "feature_specs",
-          "documents", "embeddings", "events"]
+          "documents", "embeddings", "events", "review_texts", "finding_reviews"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

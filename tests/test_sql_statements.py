@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallyline.plans import datasets, generated, quality, scoring, streams, topic_checks, wordcount
+from tallyline.plans import datasets, generated, quality, reviews, scoring, streams, topic_checks, wordcount
 from tests.oracle import assert_same
 
 JOBS = [
@@ -31,6 +31,7 @@ JOBS = [
     (datasets, "examples_at_positions"),
     (quality, "inbox_duplicate_files"), (quality, "topic_lateness_profile"),
     (wordcount, "word_total_history"), (scoring, "champion_model_per_day"), (streams, "scoring_stream_batches"),
+    (reviews, "secret_findings"),
 ]
 
 
