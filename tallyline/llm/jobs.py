@@ -20,6 +20,7 @@ from tallyline.llm import (
     toxicity,
     vector_search,
 )
+from tallyline.operators.reviews import settle_reviews
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -115,6 +116,11 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(table(spark, data_dir, "documents"))
 
 
+def reviewed_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strings of the reviewed texts that may be credentials, with the label that their readers settled on."""
+    return secrets.reviewed_candidates(table(spark, data_dir, "review_texts"), settle_reviews(table(spark, data_dir, "finding_reviews")))
+
+
 def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where credentials lie in the documents, after the forest has removed false positives."""
-    return secrets.scan(table(spark, data_dir, "documents")).drop("text_hash")
+    return secrets.scan(table(spark, data_dir, "documents"), reviewed=reviewed_secrets(spark, data_dir)).drop("text_hash")

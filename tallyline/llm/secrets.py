@@ -1,8 +1,9 @@
 """Find credentials in texts: wide patterns propose strings, and a random forest removes the false ones.
 
-Proposed are long runs of key characters, and every value that a text assigns to a credential's name.  The forest
-judges a string by its length, its character transitions, how much of it the corpus's own words cover, whether and how
-it is assigned, the path of the document, and the words beside it.  It learns from labelled findings.
+Proposed are long runs of key characters, passwords in addresses, and every value that a text assigns to a
+credential's name, be it in a sentence.  The forest judges a string by its length, its character transitions, how much
+of it the corpus's own words cover, whether and how it is assigned, the path of the document, and the words beside it.
+It learns from passages that readers labelled, and from strings of the documents whose format or name settles the case.
 """
 
 from __future__ import annotations
@@ -29,8 +30,11 @@ CREDENTIAL_NAMES = ("password", "passwd", "pwd", "secret", "token", "apikey", "k
 # A name (alone, or the end of PGPASSWORD or apiKey, but not of monkey), perhaps a type, and a value: quoted, or up to a space.
 ASSIGNED = re.compile(
     rf"(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z])|(?!(?i:key)))((?i:{'|'.join(CREDENTIAL_NAMES)}))s?[\"'`\]]*[ \t]*(?::[ \t]*[A-Za-z_.\[\]|]+[ \t]*=|[:=]+>?)[ \t]*"
-    r"""(?:(["'`])((?:\\.|(?!\2)[^\\\n])+)\2|["'`]*(\S*[^\s,;"'`]))"""
+    r"""(?:(["'`])((?:\\.|(?!\2)[^\\\n])+)\2|["'`]*(<[^<>\n]+>|\S*[^\s,;"'`]))"""
 )
+# scheme://user:password@host, and "the phrase for the safe is some words, ..."
+ADDRESS = re.compile(r"://[^\s:/@]*:([^\s/@]+)@")
+SPOKEN = re.compile(r"\b((?i:pass ?phrase|phrase|code|pin|password|secret))\b[^\n.,;:=]{0,40}? is ([^\n.,;:=]*[^\s.,;:=])")
 # Values that stand for something else: constants, variables, calls, and marks to be filled in.
 REFERENCE = r"^(?i:none|null|nil|true|false|undefined|str|string|x+|\*+|\.+)$|^[$%<{]|^[A-Za-z_][\w.]*[(\[]"
 MASK = "[secret]"
@@ -60,17 +64,21 @@ def features(value: str, before: str, after: str, path: str, words: frozenset[st
         beside[zlib.crc32(word.encode()) % NEIGHBOURS] += 1.0
     shares = [sum(map(test, value)) / n for test in (str.isdigit, str.isupper)]
     path = path.lower()
-    return [float(assigned), float(n), len(TRANSITION.findall(value)) / n, *shares, coverage(value, words), float(path.count("/")), float(any(w in path for w in PATH_WORDS)), *beside]
+    return [float(assigned), float(n), len(TRANSITION.findall(value)) / n, *shares, coverage(value, words), float(path.count("/")), float(any(w in path for w in PATH_WORDS)), len(set(value)) / n, *beside]
 
 
 def proposals(text: str) -> dict[tuple[int, int], tuple[str, int]]:
-    """(start, end) of each candidate, with the name it is given to and how: 0 not assigned, 1 bare, 2 quoted.
+    """(start, end) of each candidate, with the name it is given to and how.
 
-    A run of key characters inside a longer assigned value is a candidate of its own.
+    This is 0 if it is not assigned, 1 if bare, 2 if quoted, 3 in an address and 4 in a sentence.  A run of key
+    characters inside a longer assigned value is a candidate of its own.
     """
-    found = {}
+    found = {m.span(1): ("", 3) for m in ADDRESS.finditer(text)} if "://" in text else {}
+    in_address = {start for start, _ in found}
+    for m in SPOKEN.finditer(text) if " is " in text else ():
+        found[m.span(2)] = (m[1].lower(), 4)
     for m in CANDIDATE.finditer(text):
-        if re.search("[0-9]", m.group()):
+        if m.start() not in in_address and re.search("[0-9]", m.group()):
             found[m.span()] = ((re.findall("[A-Za-z]+", text[max(0, m.start() - 32) : m.start()])[-1:] or [""])[0].lower(), 0)
     lower = text.lower()
     for m in ASSIGNED.finditer(text) if any(name in lower for name in CREDENTIAL_NAMES) else ():
@@ -103,7 +111,7 @@ def candidates(docs: DataFrame, words: list[str], path: str = "source") -> DataF
 
 
 def seed_label() -> Column:
-    """Label of findings that need no reader: a public key format, or a value given to a credential's name, is a secret.
+    """Label of strings that need no reader: a public key format, or a value given to a credential's name, is a secret.
 
     References and bare words of the corpus, as in "the key: patience", are none.  Other words and phrases given to
     such a name have no label.
@@ -118,21 +126,31 @@ def seed_label() -> Column:
     return F.when(value.rlike(KEY_FORMATS), 1.0).when(F.col("name").isin(*CREDENTIAL_NAMES), named).otherwise(0.0)
 
 
-def train(findings: DataFrame, per_label: int = 5000, trees: int = 20, depth: int = 8) -> RandomForestClassificationModel | None:
-    """Fit on at most about ``per_label`` findings (value, features, label) of each label, chosen by hash.
+def reviewed_candidates(texts: DataFrame, findings: DataFrame) -> DataFrame:
+    """Candidates in ``texts`` (doc_id, text) that readers judged, with their label: 1 a secret, 0 harmless.
 
-    Returns None unless there are findings of both labels; nothing is then told apart.
+    ``findings`` holds doc_id, start, length and is_secret, which is null where the readers disagree.
     """
+    found = candidates(texts.select("doc_id", "text", F.lit(None).alias("path")), common_words(texts), "path").withColumn("length", F.length("value"))
+    settled = findings.where(F.col("is_secret").isNotNull()).select("doc_id", "start", "length", F.col("is_secret").cast("double").alias("label"))
+    return found.join(settled, ["doc_id", "start", "length"]).select("value", "features", "label")
+
+
+def some_of_each_label(findings: DataFrame, per_label: int = 5000) -> DataFrame:
+    """At most about ``per_label`` findings (value, features, label) of each label, chosen by hash."""
     findings = findings.where(F.col("label").isNotNull())
-    counts = {r.label: r["count"] for r in findings.groupBy("label").count().collect()}
-    if len(counts) < 2:
-        return None
     share = F.lit(0.0)
-    for label, n in counts.items():
-        share = F.when(F.col("label") == label, min(1.0, per_label / n)).otherwise(share)
-    chosen = findings.where(F.pmod(F.xxhash64("value", "features"), F.lit(1 << 20)) < share * (1 << 20))
-    chosen = chosen.select("label", array_to_vector("features").alias("vector")).repartition(6).checkpoint()
-    return RandomForestClassifier(featuresCol="vector", numTrees=trees, maxDepth=depth, seed=3).fit(chosen)
+    for row in findings.groupBy("label").count().collect():
+        share = F.when(F.col("label") == row.label, min(1.0, per_label / row["count"])).otherwise(share)
+    return findings.where(F.pmod(F.xxhash64("value", "features"), F.lit(1 << 20)) < share * (1 << 20)).select("label", "features")
+
+
+def train(findings: DataFrame, trees: int = 20, depth: int = 8) -> RandomForestClassificationModel | None:
+    """Fit on all ``findings`` (features, label); without both labels there is nothing to tell apart, and no model."""
+    rows = findings.select("label", array_to_vector("features").alias("vector")).repartition(6).checkpoint()
+    if rows.select("label").distinct().count() < 2:
+        return None
+    return RandomForestClassifier(featuresCol="vector", numTrees=trees, maxDepth=depth, seed=3).fit(rows)
 
 
 def judged(found: DataFrame, model: RandomForestClassificationModel | None) -> DataFrame:
@@ -143,22 +161,23 @@ def judged(found: DataFrame, model: RandomForestClassificationModel | None) -> D
     return scored.withColumn("probability", vector_to_array("chance")[1]).select(*found.columns, "probability")
 
 
-def scan(docs: DataFrame, path: str = "source") -> DataFrame:
+def scan(docs: DataFrame, path: str = "source", reviewed: DataFrame | None = None) -> DataFrame:
     """(doc_id, text_hash, start, length, name, probability) of every secret in the texts, without the secret itself.
 
-    A secret may lie within a longer one.
+    A secret may lie within a longer one.  ``reviewed`` holds candidates that readers judged (``reviewed_candidates``).
     """
     found = candidates(docs, common_words(docs), path).checkpoint()
-    model = train(found.withColumn("label", seed_label()))
+    labelled = some_of_each_label(found.withColumn("label", seed_label()))
+    model = train(labelled if reviewed is None else labelled.union(some_of_each_label(reviewed.checkpoint())))
     return judged(found, model).where("probability >= 0.5").select("doc_id", "text_hash", "start", F.length("value").alias("length"), "name", "probability")
 
 
-def mask(docs: DataFrame, path: str = "source") -> DataFrame:
+def mask(docs: DataFrame, path: str = "source", reviewed: DataFrame | None = None) -> DataFrame:
     """The documents with every secret in ``text`` replaced by a mark; no row goes, other columns stay.
 
     Secrets go back to their rows by doc_id and text, so repeated and null ids are safe.
     """
-    spans = scan(docs, path).groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set(F.struct("start", "length"))).alias("_spans"))
+    spans = scan(docs, path, reviewed).groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set(F.struct("start", "length"))).alias("_spans"))
     text = F.col("row.text").cast("string")
     pieces = F.aggregate(
         "_spans",

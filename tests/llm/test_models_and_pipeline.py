@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tallyline.llm import jobs, language_id, markov, packing, toxicity
+from tallyline.llm import jobs, language_id, markov, packing, secrets, toxicity
 from tallyline.llm.hashing import letter_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
+REVIEWS = "doc_id long, start int, length int, reader string, is_secret boolean, reviewed_at int"
 
 
 def pieces_file() -> str:
@@ -94,6 +95,26 @@ def test_labels_are_drawn_one_by_one(spark):
     assert 800 < toxicity.some_rows(labels, 1000).count() < 1200
 
 
+def test_readers_labels_reach_the_candidates(spark, odd_tables):
+    got = {r.value: r.label for r in jobs.reviewed_secrets(spark, odd_tables).collect()}
+    assert got == {"mo4Xx!": 1.0, "4000000000000001": 0.0}
+
+
+def test_secrets_that_no_rule_labels_are_found(spark, sf001):
+    reviewed = jobs.reviewed_secrets(spark, sf001).checkpoint()
+    held_out = F.pmod(F.xxhash64("value"), F.lit(2)) == 0
+    forest = secrets.train(reviewed.where(~held_out))
+    right = (F.col("probability") >= 0.5) == (F.col("label") == 1)
+    assert secrets.judged(reviewed.where(held_out), forest).agg(F.avg(right.cast("double"))).first()[0] > 0.9
+
+
+def test_proposals_in_addresses_and_sentences():
+    # Made-up credentials.
+    text = "go to store://ann:Rk3vTq9@db.invalid/main1 as the pass phrase for the safe is four green old boats, ok"
+    found = {text[a:b]: how for (a, b), (_, how) in secrets.proposals(text).items()}
+    assert found == {"Rk3vTq9": 3, "four green old boats": 4}
+
+
 @pytest.fixture
 def odd_tables(spark, tmp_path):
     rng = random.Random(1)
@@ -105,6 +126,11 @@ def odd_tables(spark, tmp_path):
         docs = docs.withColumn(name, F.lit(f"own {i}"))
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(i, int(i % 4 > 0), 0) for i in range(30)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    # A made-up password and a harmless number, each marked by readers; the last two marks lie nowhere.
+    reviewed = [(1, 'password: "mo4Xx!"\nrequest 4000000000000001'), (2, ""), (3, None)]
+    spark.createDataFrame(reviewed, "doc_id long, text string").write.parquet(f"{tmp_path}/review_texts.parquet")
+    marks = [(1, 11, 6, "a", True, 1), (1, 27, 16, "a", False, 1), (2, 0, 3, "b", None, 1), (9, 0, 3, "b", True, 1)]
+    spark.createDataFrame(marks, REVIEWS).write.parquet(f"{tmp_path}/finding_reviews.parquet")
     return str(tmp_path)
 
 
