@@ -31,7 +31,7 @@ JOBS = [
     (datasets, "examples_at_positions"),
     (quality, "inbox_duplicate_files"), (quality, "topic_lateness_profile"),
     (wordcount, "word_total_history"), (scoring, "champion_model_per_day"), (streams, "scoring_stream_batches"),
-    (reviews, "secret_findings"),
+    (reviews, "secret_findings"), (topic_checks, "trending_words_per_day"), (datasets, "dataset_leakage_and_ceiling"),
 ]
 
 
