@@ -203,3 +203,12 @@ def test_held_out_accuracy(spark, sf001):
     assert langs.selectExpr("avg(cast(lang = lang_pred as double))").first()[0] > 0.97
     toxic = jobs.toxic_documents(spark, sf001).where("held_out").join(jobs.table(spark, sf001, "labels"), "doc_id")
     assert toxic.selectExpr("avg(cast(toxic = predicted as double))").first()[0] > 0.9
+
+
+def test_near_duplicates_build_no_table_in_the_driver(spark, capsys):
+    docs = spark.createDataFrame([(i, f"one two three four five six {i // 2}") for i in range(20)], "doc_id long, text string")
+    found = near_duplicates.near_duplicates(docs)
+    assert found.count() == 20
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
