@@ -1,4 +1,6 @@
+import os
 import random
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -139,3 +141,20 @@ def test_huge_counts_make_only_their_own_file_invalid(spark):
 
 def test_labelled_records_keep_their_codes_in_files(spark, small_splits, sf0001):
     assert_same(datasets.labelled_records_to_dataset_files(spark, sf0001), datasets.LABELLED_RECORDS_TO_DATASET_FILES_SQL, sf0001)
+
+
+def test_large_dataset_file_is_written_in_pieces(spark, monkeypatch):
+    monkeypatch.setattr(datasets, "PIECE_LINES", 10)
+    folder = tempfile.mkdtemp(prefix="pieces-")
+    rows = [(name, i, f"r{i}", "x", [i % 2]) for name in ("a/b é.txt", "c") for i in range(95)]
+    examples = spark.createDataFrame(rows, "file_name string, ord long, name string, label string, features array<int>").repartition(7)
+    specs = spark.createDataFrame([(name, 1, ["f"], ["no"], ["yes"], "x", "y") for name in ("a/b é.txt", "c")],
+                                  "file_name string, F int, names array<string>, firsts array<string>, seconds array<string>, label_first string, label_second string")
+    datasets.write_dataset_files(examples, specs, f"{folder}/files")
+    assert os.listdir(folder) == ["files"]
+    expected = ["1", "f - no yes", "x", "y", "95", *[f"r{i} x {('no', 'yes')[i % 2]}" for i in range(95)]]
+    found = [os.path.join(at, name) for at, _, names in os.walk(f"{folder}/files") for name in names if name.endswith(".txt")]
+    assert len(found) == 2
+    for file in found:
+        with open(file, encoding="utf-8") as lines:
+            assert lines.read().splitlines() == expected
