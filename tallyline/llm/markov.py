@@ -23,6 +23,9 @@ from tallyline.llm.hashing import Table, hash_words, mix, slices
 
 CLASSES = 256
 SMOOTHING = 0.1
+# Bytes of text that a task takes at once: to hash words, and to run the model, which is slow on few texts.
+WORDS_SLICE = 1 << 20
+MODEL_SLICE = 2 << 20
 
 
 class Symbols(NamedTuple):
@@ -113,7 +116,7 @@ def _step(texts: DataFrame, frequent: Table, model: Model) -> tuple[Model, np.nd
         frequent, model = shared.value
         # Rows of one table: emissions and occurrences by symbol, then moves, then starts.
         total = np.zeros((n_symbols + n_states + 1, n_states + 1))
-        for batch in slices(batches, max_bytes=3 << 20):
+        for batch in slices(batches, max_bytes=MODEL_SLICE):
             _, _, symbols = read_symbols(batch.column("text"), frequent)
             starts, moves, emits = expected_counts(model, symbols)
             total[:n_symbols, :n_states] += emits
@@ -148,7 +151,7 @@ def train(texts: DataFrame, n_states: int = 8, frequent_words: int = 8192, first
     sample = texts.where(F.rand(11) < first_texts / max(1, size.rows)).select("text").repartition(12).checkpoint()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=WORDS_SLICE):
             word, n = np.unique(hash_words(batch.column("text"), lower=True).hashes, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
 
@@ -174,7 +177,7 @@ def rare_words(docs: DataFrame, frequent: Table) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, max_bytes=1 << 20):
+        for batch in slices(batches, max_bytes=WORDS_SLICE):
             words = hash_words(batch.column("text"), lower=True)
             rare = np.flatnonzero(shared.value.find(words.hashes) < 0)
             word, text = words.hashes[rare], words.text_of_word()[rare]
@@ -224,7 +227,7 @@ def score(docs: DataFrame, **options) -> DataFrame:
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, model, own, known, mass = shared.value
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=MODEL_SLICE):
             words, of_word, symbols = read_symbols(batch.column("text"), frequent)
             text, n = words.text_of_word(), len(batch)
             add = lambda values, text=text, of_word=of_word, n=n: np.bincount(text, values[of_word], n)
