@@ -83,6 +83,20 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert sorted(r.doc_id for r in kept.select("doc_id").collect()) == sorted(set(label.values()))
 
 
+def test_documents_are_split_by_ids_without_sending_the_ids_to_every_task(spark):
+    docs = spark.range(3000).selectExpr("nullif(id, 7) doc_id", "string(id) text")
+    some, rest = near_duplicates.split_by_ids(docs, spark.range(0, 3000, 3).toDF("doc_id"))
+    some, rest = ([r.text for r in part.collect()] for part in (some, rest))
+    assert sorted(some + rest, key=int) == [str(i) for i in range(3000)]
+    assert {str(i) for i in range(0, 3000, 3)} <= set(some) and len(some) < 1010 and "7" in rest
+
+
+def test_keeping_one_document_per_class_broadcasts_no_ids(spark, docs, capsys):
+    near_duplicates.keep_one_per_class(docs).explain()
+    joins = re.findall(r"BroadcastHashJoin \[([^\]]*)\]", capsys.readouterr().out)
+    assert joins and not [keys for keys in joins if keys.startswith("doc_id")]
+
+
 def test_components_of_paths_and_stars(spark):
     edges = spark.range(1, 40).selectExpr("id a", "id - 1 b").union(spark.range(101, 140).selectExpr("100 a", "id b"))
     assert {(r.v, r.c) for r in near_duplicates.components(edges).collect()} == {(v, 0) for v in range(40)} | {(v, 100) for v in range(100, 140)}
