@@ -23,6 +23,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.operators.online_passes import OnlinePasses
 from tallyline.operators.perceptron import ALPHA
 
 
@@ -110,11 +111,16 @@ class PackedExamples:
 class OnlinePerceptron(Weights):
     """Exact online training over a fixed, ordered list of examples.
 
-    Up to ``KEPT_ROWS`` examples are also kept as lists, which makes repeated
-    passes faster; of longer lists one block at a time is unpacked.
+    Up to ``FEW_ROWS`` examples are kept as lists.  After the first pass up to
+    ``KEPT_ROWS`` are kept as :class:`OnlinePasses` (about 350 bytes a row with
+    20 features), which make repeated passes faster.  Where weights or labels
+    don't suit these, up to ``LISTED_ROWS`` are kept as lists, and of more
+    examples one block at a time is unpacked.
     """
 
-    KEPT_ROWS = 1 << 17
+    FEW_ROWS = 1 << 12
+    LISTED_ROWS = 1 << 17
+    KEPT_ROWS = 1 << 22
 
     def __init__(self, features: np.ndarray | PackedExamples, y: np.ndarray | None, weights: Sequence[float],
                  threshold: float, alpha: float = ALPHA):
@@ -125,27 +131,52 @@ class OnlinePerceptron(Weights):
                 packed.append(features, y)
             features = packed
         self.examples, self.n = features, features.n
-        self._kept = list(self._blocks()) if self.n <= self.KEPT_ROWS else None
+        self._kept = list(self._blocks()) if self.n <= self.FEW_ROWS else None
+        self._passes: OnlinePasses | None = None
+        self._passed = 0
 
     def _blocks(self) -> Iterator[tuple[list[list[int]], list[int]]]:
         for codes, y in self.examples:
             yield self.terms(codes), y.tolist()
 
-    def run_pass(self, start: int) -> int:
-        """One pass from example ``start``, wrapping; returns the mistakes made."""
-        mistakes, at = 0, 0
-        for rows, y in self._kept or self._blocks():
-            cut = max(start - at, 0)
-            mistakes += self.learn(rows[cut:], y[cut:])
-            at += len(y)
+    def _keep(self) -> None:
+        """Keep the examples for more passes, in the form that suits them."""
+        if self.n <= self.KEPT_ROWS and self.alpha > 0:
+            codes, y = (np.concatenate(parts) for parts in zip(*self.examples))
+            if np.isin(y, (-1, 0, 1)).all():
+                self._passes = OnlinePasses(codes, y, self.alpha)
+        if self._passes is None:
+            self._list()
+
+    def _list(self) -> None:
+        self._kept = list(self._blocks()) if self.n <= self.LISTED_ROWS else None
+
+    def _visit(self, start: int, stop: int) -> int:
+        """Learn from examples ``start`` to ``stop``; returns the mistakes made."""
+        mistakes = 0
+        if self._passes:
+            after, start, mistakes = self._passes.visit(np.array([*self.weights, -self.t]), start, stop)
+            weights = after[:-1].tolist()
+            self.wx, self.t = weights + [-v for v in weights], 0.0 - float(after[-1])
+            if start < stop:  # the weights no longer suit it
+                self._passes = None
+                self._list()
         at = 0
-        for rows, y in self._kept or self._blocks():
-            if at >= start:
+        for rows, y in (self._kept or self._blocks()) if start < stop else ():
+            if at >= stop:
                 break
-            mistakes += self.learn(rows[: start - at], y[: start - at])
+            part = slice(max(start - at, 0), stop - at)
+            mistakes += self.learn(rows[part], y[part])
             at += len(y)
         return mistakes
 
+    def run_pass(self, start: int) -> int:
+        """One pass from example ``start``, wrapping; returns the mistakes made."""
+        self._passed += 1
+        if self._passed == 2 and self.n > self.FEW_ROWS:
+            self._keep()
+        return self._visit(start, self.n) + self._visit(0, start)
+
     def train(self, epochs: int, first_epoch: int = 0,
               on_epoch: Callable[[int, int], None] | None = None) -> None:
         """Run ``epochs`` rotated passes; ``on_epoch(epoch, mistakes)`` after each (1-based).

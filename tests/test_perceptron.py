@@ -163,6 +163,32 @@ def test_unpacking_block_by_block_changes_nothing(n, f, epochs, seed):
     assert got == _naive_train(x, y, epochs)
 
 
+@settings(max_examples=40, deadline=None)
+@given(st.integers(1, 700), st.integers(1, 20), st.integers(1, 12), st.integers(0, 10_000), st.sampled_from([0.1, 0.3, 1.0]), st.sampled_from([0.0, 0.7, 1e4]))
+def test_fast_passes_match_naive(n, f, epochs, seed, alpha, first):
+    rng = np.random.default_rng(seed)
+    x = rng.integers(-1, 2, size=(n, f)).astype(np.int8)
+    y = np.where(rng.random(n) < 0.1, rng.integers(-1, 2, size=n), x.sum(axis=1) > 0)
+    plain, fast = (OnlinePerceptron(x, y, [first] * f, 0.0, alpha) for _ in range(2))
+    fast.FEW_ROWS, fast._kept = 0, None
+    got, want = [], []
+    plain.train(epochs, on_epoch=lambda e, m: want.append((m, list(plain.weights), plain.t)))
+    fast.train(epochs, on_epoch=lambda e, m: got.append((m, list(fast.weights), fast.t)))
+    assert got == want
+
+
+def test_many_examples_are_unpacked_once_for_all_later_passes(monkeypatch):
+    n, f, unpacked = 140_000, 5, []
+    rng = np.random.default_rng(3)
+    x, y = rng.integers(-1, 2, size=(n, f)).astype(np.int8), rng.integers(0, 2, size=n)
+    read = PackedExamples.__iter__
+    monkeypatch.setattr(PackedExamples, "__iter__", lambda self: unpacked.append(1) or read(self))
+    model = OnlinePerceptron(x, y, [0.0] * f, 0.0)
+    model.train(5)
+    assert len(unpacked) <= 2
+    assert (model.weights, model.t) == _naive_train(x, y, 5)[-1][1:]
+
+
 def test_shards_of_many_batches_match_rotation(spark):
     rng = np.random.default_rng(5)
     x, y = rng.integers(-1, 2, size=(90, 4)).astype(np.int8), rng.integers(0, 2, size=90)
